@@ -127,9 +127,14 @@ def fit_level_map(
         )
     ).where("inside")
     supports = long.groupBy("column", "level").agg(F.count(F.lit(1)).alias("support"))
+    named = rates.select(
+        F.col("column").alias("_column"), F.col("level").alias("_level"), F.col("rate")
+    )
     fitted = supports.join(
-        rates, (supports.column == rates.column) & supports.level.eqNullSafe(rates.level), "left"
-    ).select(supports.column, supports.level, rates.rate, supports.support)
+        named,
+        (F.col("column") == F.col("_column")) & F.col("level").eqNullSafe(F.col("_level")),
+        "left",
+    ).select("column", "level", "rate", "support")
     outcome = F.lit(None).cast("string")
     for s in stages:
         kept = F.when(s.keep(), F.lit("kept")).otherwise(F.lit(BUCKET))

@@ -23,8 +23,11 @@ from pyspark.sql.types import TimestampType, TimestampNTZType
 
 def _negated(df: DataFrame, stamp: str) -> Column:
     kind = df.schema[stamp].dataType
-    if isinstance(kind, (TimestampType, TimestampNTZType)):
-        return -F.unix_micros(F.col(stamp).cast("timestamp"))
+    if isinstance(kind, TimestampType):
+        return -F.unix_micros(F.col(stamp))
+    if isinstance(kind, TimestampNTZType):
+        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+        return -F.timestamp_diff("MICROSECOND", epoch, F.col(stamp))
     return -F.col(stamp)
 
 

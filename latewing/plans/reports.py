@@ -27,6 +27,17 @@ def feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "flight_legs")
 
 
+def reported_times(df: DataFrame, columns=("loaded_at", "first_loaded_at", "last_loaded_at")) -> DataFrame:
+    """Load stamps as session-zone timestamps, the type reports carry.
+
+    The feed stores wall-clock stamps without a zone; all comparisons and lag
+    arithmetic run on those, and only finished reports convert.
+    """
+    return df.select(
+        *[F.col(c).cast("timestamp").alias(c) if c in columns else F.col(c) for c in df.columns]
+    )
+
+
 def legs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current legs: one row per leg, its latest delivery; conflicting legs left out."""
     return flights.current_legs(feed(spark, base_dir))
@@ -45,19 +56,21 @@ def current_flight_legs(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_dir(spark, "current_flight_legs")
     rows = feed(spark, base_dir)
     save_table(flights.conflicting_deliveries(rows), f"{out}/conflicts")
-    return save_table(flights.current_legs(rows), f"{out}/current")
+    return reported_times(save_table(flights.current_legs(rows), f"{out}/current"))
 
 
 def duplicate_leg_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Legs delivered more than once: deliveries, distinct versions, load range, conflict."""
     rep = current.delivery_report(feed(spark, base_dir), flights.KEY, flights.STAMP)
-    return rep.select(
-        "leg_id",
-        "n_rows",
-        "n_versions",
-        F.col("first_loaded").alias("first_loaded_at"),
-        F.col("last_loaded").alias("last_loaded_at"),
-        "conflict",
+    return reported_times(
+        rep.select(
+            "leg_id",
+            "n_rows",
+            "n_versions",
+            F.col("first_loaded").alias("first_loaded_at"),
+            F.col("last_loaded").alias("last_loaded_at"),
+            "conflict",
+        )
     )
 
 
