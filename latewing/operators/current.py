@@ -95,3 +95,28 @@ def delivery_report(feed: DataFrame, key: str, stamp: str) -> DataFrame:
         )
         .where(F.col("n_rows") >= 2)
     )
+
+
+def top_rows(rows: DataFrame, key: str, stamp: str) -> DataFrame:
+    """The distinct rows of each key that carry its greatest stamp.
+
+    This is the state a feed merge keeps: one row for a settled key, two or more
+    for a key in conflict. Merging is ``top_rows(state ∪ new rows)``, which is
+    idempotent and independent of how rows are grouped into batches, so a later
+    delivery can still settle a conflict.
+    """
+    w = Window.partitionBy(key)
+    return (
+        rows.withColumn("_top", F.max(stamp).over(w))
+        .where(F.col(stamp) == F.col("_top"))
+        .drop("_top")
+        .distinct()
+    )
+
+
+def split_top_rows(top: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """(current, conflicts) from ``top_rows`` state: keys with one row, keys with several."""
+    counted = top.withColumn("_k", F.count(F.lit(1)).over(Window.partitionBy(key)))
+    current = counted.where(F.col("_k") == 1).drop("_k")
+    conflicts = counted.where(F.col("_k") > 1).drop("_k")
+    return current, conflicts

@@ -93,7 +93,7 @@ def conflicting_deliveries(feed: DataFrame) -> DataFrame:
 
 def fit_collapses(legs: DataFrame, stages=STAGES, rate_source: DataFrame | None = None) -> DataFrame:
     """The level map of the collapse chain over ``legs``."""
-    cols = [KEY, LABEL] + [s.column for s in stages]
+    cols = [LABEL] + [s.column for s in stages]
     src = None if rate_source is None else rate_source.select(LABEL, *[s.column for s in stages])
     return fit_level_map(legs.select(*cols), stages, LABEL, src)
 

@@ -59,6 +59,33 @@ def current_flight_legs(spark: SparkSession, base_dir: str) -> DataFrame:
     return reported_times(save_table(flights.current_legs(rows), f"{out}/current"))
 
 
+def incremental_leg_merge(spark: SparkSession, base_dir: str, cutoff=None) -> DataFrame:
+    """Build the stored current legs from rows loaded up to ``cutoff``, then merge the rest.
+
+    The merge keeps each leg's top rows (its distinct rows with the greatest load
+    stamp), so it is idempotent and any cutoff gives the full rebuild. Without a
+    cutoff, the median load stamp is used. Each step writes a new committed
+    version, so a stop part-way leaves the stored table as it was.
+    """
+    from latewing.streaming.feed import FeedMerge
+
+    rows = feed(spark, base_dir)
+    if cutoff is None:
+        cutoff = rows.agg(F.percentile_approx(flights.STAMP, 0.5)).first()[0]
+    stamp = F.col(flights.STAMP)
+    merge = FeedMerge(
+        spark, f"{run_dir(spark, 'incremental_leg_merge')}/tables", flights.KEY, flights.STAMP, rows.columns
+    )
+    merge(rows.where(stamp <= F.lit(cutoff)), 0)
+    merge(rows.where(stamp > F.lit(cutoff)), 1)
+    return reported_times(
+        merge.current().select(
+            "leg_id", "fl_date", "op_unique_carrier", "tail_num", "arr_time", "arr_del15",
+            "cancelled", "loaded_at",
+        )
+    )
+
+
 def duplicate_leg_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Legs delivered more than once: deliveries, distinct versions, load range, conflict."""
     rep = current.delivery_report(feed(spark, base_dir), flights.KEY, flights.STAMP)
