@@ -155,7 +155,7 @@ def apply_level_map(
 
     ``unmatched='drop'`` removes rows whose level was dropped or is missing from
     the map, as fitting does. ``unmatched='other'`` keeps every row and maps such
-    levels, null included, to the bucket.
+    levels, and every null, to the bucket: new rows never carry a null category.
     """
     if unmatched not in ("drop", "other"):
         raise ValueError("unmatched must be 'drop' or 'other'")
@@ -165,9 +165,11 @@ def apply_level_map(
         out = join_levels(out, fate, f"_v{i}")
         if unmatched == "drop":
             out = out.where(F.col(f"_o{i}").isNotNull() & (F.col(f"_o{i}") != "dropped"))
+        keep = F.col(f"_o{i}") == "kept"
+        if unmatched == "other":
+            keep = keep & F.col(f"_v{i}").isNotNull()
         out = out.withColumn(
-            s.output,
-            F.when(F.col(f"_o{i}") == "kept", F.col(f"_v{i}")).otherwise(F.lit(BUCKET)),
+            s.output, F.when(keep, F.col(f"_v{i}")).otherwise(F.lit(BUCKET))
         )
     helpers = [c for i in range(len(stages)) for c in (f"_v{i}", f"_o{i}")]
     return out.drop(*helpers)
@@ -195,7 +197,7 @@ def level_map_cardinality(level_map: DataFrame) -> DataFrame:
 def level_map_flow(level_map: DataFrame) -> DataFrame:
     """Per stage column: rows in, dropped, kept under a real name, and sent to the bucket."""
     bucketed = (F.col("outcome") == BUCKET) | (
-        (F.col("outcome") == "kept") & (F.col("level") == BUCKET)
+        (F.col("outcome") == "kept") & F.col("level").eqNullSafe(F.lit(BUCKET))
     )
     named = (F.col("outcome") == "kept") & ~bucketed
 
