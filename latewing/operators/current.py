@@ -67,7 +67,7 @@ def conflicting_keys(feed: DataFrame, key: str, stamp: str) -> DataFrame:
 def conflicting_rows(feed: DataFrame, key: str, stamp: str) -> DataFrame:
     """The distinct rows of conflicting keys that carry the key's greatest stamp."""
     keys = conflicting_keys(feed, key, stamp)
-    return feed.join(keys, [key, stamp], "left_semi").dropDuplicates()
+    return feed.join(keys, [key, stamp], "left_semi").select(*feed.columns).dropDuplicates()
 
 
 def delivery_report(feed: DataFrame, key: str, stamp: str) -> DataFrame:

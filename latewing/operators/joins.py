@@ -38,6 +38,7 @@ def join_levels(
 
     The level column is dropped from the result, so ``df`` keeps its own columns.
     """
-    right = sized_broadcast(levels, max_rows)
-    cond = df[key].eqNullSafe(right[level_col])
-    return df.join(right, cond, how).drop(right[level_col])
+    tag = f"_{level_col}_{key}_join"
+    right = sized_broadcast(levels.withColumnRenamed(level_col, tag), max_rows)
+    cond = F.col(key).eqNullSafe(F.col(tag))
+    return df.join(right, cond, how).drop(tag)

@@ -43,7 +43,11 @@ class ModelSettings:
 
 @dataclass
 class ModelRun:
-    """Tables and model written by one training run."""
+    """Tables and model written by one training run.
+
+    The forest is read from ``folder`` the first time it is used, so jobs that
+    only need the saved tables never load the trees.
+    """
 
     folder: str
     level_map: DataFrame
@@ -51,10 +55,16 @@ class ModelRun:
     split: DataFrame
     codes: DataFrame
     vectors: DataFrame
-    forest: RandomForestClassificationModel
+    trained: RandomForestClassificationModel | None
     predictions: DataFrame
     metrics: DataFrame
 
+    @property
+    def forest(self) -> RandomForestClassificationModel:
+        if self.trained is None:
+            self.trained = RandomForestClassificationModel.load(f"{self.folder}/forest")
+        return self.trained
+
 
 def split_rows(model_table: DataFrame, settings: ModelSettings) -> DataFrame:
     """(id, label, split) for the rows kept by the stratified sample."""
@@ -130,7 +140,7 @@ def load(spark: SparkSession, folder: str) -> ModelRun | None:
         read(f"{folder}/split"),
         read(f"{folder}/codes"),
         read(f"{folder}/vectors"),
-        RandomForestClassificationModel.load(f"{folder}/forest"),
+        None,
         read(f"{folder}/predictions"),
         read(f"{folder}/metrics"),
     )
@@ -162,3 +172,24 @@ def score(
     features = with_features(feature_table(rows.where(~missing), run.codes, id_col), vector_slots())
     scores = predict(run.forest, features).select(id_col, "probability", "prediction")
     return scores, rejects
+
+
+def reload_mismatches(run: ModelRun) -> int:
+    """Test rows whose prediction from the forest reloaded from disk differs from the saved one.
+
+    Zero means the saved model reproduces the training run's predictions exactly.
+    """
+    id_col = run.predictions.columns[0]
+    model = RandomForestClassificationModel.load(f"{run.folder}/forest")
+    test_rows = with_features(run.vectors.where(F.col("split") == "test"), vector_slots())
+    again = predict(model, test_rows).select(
+        id_col, F.col("probability").alias("_p"), F.col("prediction").alias("_y")
+    )
+    joined = run.predictions.join(again, id_col, "full_outer")
+    differs = (
+        F.col("_p").isNull()
+        | F.col("probability").isNull()
+        | (F.col("_p") != F.col("probability"))
+        | (F.col("_y") != F.col("prediction"))
+    )
+    return joined.where(differs).count()

@@ -521,8 +521,13 @@ def feature_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def forest_train(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Summary of the trained forest: trees, features, training rows, deepest tree."""
+    """Summary of the trained forest: trees, features, training rows, deepest tree.
+
+    The saved forest is reloaded and must reproduce the saved test predictions.
+    """
     run = trained_model(spark, base_dir)
+    if delay_model.reload_mismatches(run):
+        raise RuntimeError(f"the forest saved under {run.folder} does not reproduce its predictions")
     n_train = run.split.where(F.col("split") == "train").count()
     depth = max(t.depth for t in run.forest.trees)
     return spark.createDataFrame(

@@ -68,11 +68,16 @@ class VersionedTables:
         return self.spark.read.parquet(path)
 
     def commit(self, version: int) -> None:
-        """Mark ``version`` complete, then drop older versions this process wrote."""
+        """Mark ``version`` complete, then drop versions this process wrote that no replay needs.
+
+        The newest version below ``version`` is kept: if the stream stops before it
+        records the batch as done, the batch is replayed from that version.
+        """
         self.spark.range(1).write.mode("overwrite").parquet(f"{self.root}/commits/{version:012d}")
         self._written.add(version)
+        base = self.latest(before=version)
         for old in sorted(self._written):
-            if old < version:
+            if base is not None and old < base:
                 self._remove(old)
                 self._written.discard(old)
 
