@@ -6,11 +6,13 @@ same stamp. The current row of a key is its row with the greatest stamp; exact
 copies count once, and a key whose greatest stamp carries two different rows is
 a conflict and is set aside.
 
-The reduction is one hash-partitioned aggregate on the key. For each key it keeps
-the greatest row ordered by (stamp, rest of row) and the least row ordered by
-(-stamp, rest of row); both have the greatest stamp, and they are equal exactly
-when a single distinct row carries it. The aggregate is order-independent and
-idempotent, so reloading rows already seen never changes the result.
+The reduction is one aggregate on the key. Rows are compared through a SHA-256
+digest of their columns, so only the key, the stamp, the digest and the columns a
+job needs are shuffled. For each key it keeps the greatest (stamp, digest, row)
+and the least (-stamp, digest); both have the greatest stamp, and their digests
+are equal exactly when a single distinct row carries it. The aggregate is
+order-independent and idempotent, so reloading rows already seen never changes
+the result.
 """
 
 from __future__ import annotations
@@ -31,22 +33,45 @@ def _negated(df: DataFrame, stamp: str) -> Column:
     return -F.col(stamp)
 
 
-def _reduce(feed: DataFrame, key: str, stamp: str) -> DataFrame:
+def row_digest(df: DataFrame, columns: list[str]) -> Column:
+    """SHA-256 of a row's ``columns`` (nulls included), to compare whole rows cheaply."""
+    body = F.struct(*columns) if columns else F.struct(F.lit(0))
+    return F.sha2(F.to_json(body, {"ignoreNullFields": "false"}), 256)
+
+
+def _reduce(feed: DataFrame, key: str, stamp: str, keep: list[str] | None = None) -> DataFrame:
+    """Per key: the greatest (stamp, digest, kept columns) and the least (-stamp, digest).
+
+    Both carry the greatest stamp; their digests are equal exactly when one
+    distinct row carries it. Only the digest and the kept columns travel through
+    the shuffle, not whole rows.
+    """
     rest = [c for c in feed.columns if c not in (key, stamp)]
-    body = F.struct(*rest) if rest else F.struct(F.lit(0))
+    keep = rest if keep is None else [c for c in keep if c in rest]
+    digest = row_digest(feed, rest)
+    body = F.struct(*keep) if keep else F.struct(F.lit(0))
     return feed.groupBy(key).agg(
-        F.max(F.struct(F.col(stamp).alias("s"), body.alias("r"))).alias("_hi"),
-        F.min(F.struct(_negated(feed, stamp).alias("s"), body.alias("r"))).alias("_lo"),
-        F.count(F.lit(1)).alias("_n"),
+        F.max(F.struct(F.col(stamp).alias("s"), digest.alias("d"), body.alias("r"))).alias("_hi"),
+        F.min(F.struct(_negated(feed, stamp).alias("s"), digest.alias("d"))).alias("_lo"),
     )
 
 
-def latest_versions(feed: DataFrame, key: str, stamp: str) -> DataFrame:
-    """One current row per key, columns and their order unchanged; conflicts left out."""
-    reduced = _reduce(feed, key, stamp)
-    clean = reduced.where(F.col("_hi.r").eqNullSafe(F.col("_lo.r")))
+def latest_versions(
+    feed: DataFrame, key: str, stamp: str, columns: list[str] | None = None
+) -> DataFrame:
+    """One current row per key, conflicts left out.
+
+    ``columns`` limits the output to the key, those columns and the stamp (in the
+    feed's order), which keeps the shuffle narrow; conflicts are still judged on
+    whole rows. By default every column is kept, in the feed's order.
+    """
+    wanted = feed.columns if columns is None else [
+        c for c in feed.columns if c in set(columns) | {key, stamp}
+    ]
+    reduced = _reduce(feed, key, stamp, [c for c in wanted if c not in (key, stamp)])
+    clean = reduced.where(F.col("_hi.d") == F.col("_lo.d"))
     out = []
-    for c in feed.columns:
+    for c in wanted:
         if c == key:
             out.append(F.col(key))
         elif c == stamp:
@@ -58,8 +83,8 @@ def latest_versions(feed: DataFrame, key: str, stamp: str) -> DataFrame:
 
 def conflicting_keys(feed: DataFrame, key: str, stamp: str) -> DataFrame:
     """Keys whose greatest stamp carries two or more distinct rows, with that stamp."""
-    reduced = _reduce(feed, key, stamp)
-    return reduced.where(~F.col("_hi.r").eqNullSafe(F.col("_lo.r"))).select(
+    reduced = _reduce(feed, key, stamp, [])
+    return reduced.where(F.col("_hi.d") != F.col("_lo.d")).select(
         key, F.col("_hi.s").alias(stamp)
     )
 

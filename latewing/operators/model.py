@@ -23,41 +23,49 @@ from pyspark.sql.window import Window
 
 from latewing.operators.joins import join_levels
 from latewing.operators.profile import unpivot_levels
+from latewing.workspace import cut_lineage
 
 
 def fit_category_codes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Code table (column, level, n, code) for the non-null values of ``columns``.
 
-    Ranking is done in two steps so no task holds a whole vocabulary: a running
-    sum over the distinct counts of a column gives the number of levels with a
-    larger count, and a row number within each (column, count) group breaks ties.
+    Codes go by descending count, ties by ascending level. They are numbered with
+    one distributed sort, so no task holds a whole vocabulary or all the levels
+    sharing a count: the sort's range partitions come out in order, a level's
+    position is the number of rows in earlier partitions plus its position in its
+    own partition, and a column's codes start at its first level's position. The
+    sorted table is checkpointed first, so both uses see the same partitions.
     """
     long = unpivot_levels(rows, columns, []).where(F.col("level").isNotNull())
     counts = long.groupBy(F.col("attribute").alias("column"), "level").agg(
         F.count(F.lit(1)).alias("n")
     )
-    by_n = counts.groupBy("column", "n").agg(F.count(F.lit(1)).alias("_k"))
-    above = by_n.withColumn(
-        "_above",
-        F.coalesce(
-            F.sum("_k").over(
-                Window.partitionBy("column")
-                .orderBy(F.desc("n"))
-                .rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).select("column", "n", "_above")
-    tie = Window.partitionBy("column", "n").orderBy("level")
-    return (
-        counts.join(above, ["column", "n"])
-        .select(
+    ordered = cut_lineage(
+        counts.orderBy("column", F.desc("n"), "level").select(
             "column",
             "level",
             "n",
-            (F.col("_above") + F.row_number().over(tie) - 1).cast("int").alias("code"),
+            F.spark_partition_id().alias("_part"),
+            F.monotonically_increasing_id().alias("_mid"),
         )
     )
+    # One row per partition of the sort: small whatever the data size.
+    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_k"))
+    offsets = sizes.select(
+        "_part",
+        (
+            F.sum("_k").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, 0))
+            - F.col("_k")
+        ).alias("_offset"),
+    )
+    placed = ordered.join(F.broadcast(offsets), "_part").withColumn(
+        "_pos",
+        F.col("_offset") + F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), 33),
+    )
+    starts = placed.groupBy("column").agg(F.min("_pos").alias("_start"))
+    return placed.join(F.broadcast(starts), "column").select(
+        "column", "level", "n", (F.col("_pos") - F.col("_start")).cast("int").alias("code")
+    )
 
 
 def encode_categories(

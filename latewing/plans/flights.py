@@ -75,15 +75,36 @@ MODEL_COLUMNS = [
     "distance",
 ]
 
+# Feed columns read by the collapse, cleaning and model steps.
+MODEL_INPUT = [
+    "day_of_month",
+    "day_of_week",
+    "op_unique_carrier",
+    "op_carrier_airline_id",
+    "tail_num",
+    "op_carrier_fl_num",
+    "origin",
+    "dest",
+    "dep_del15",
+    "dep_time_blk",
+    "arr_time",
+    "arr_del15",
+    "cancelled",
+    "distance",
+]
+
 # Sampling and splitting: every late row and a quarter of on-time rows, then 70/30.
 SAMPLE_FRACTIONS = {1: 1.0, 0: 0.25}
 TRAIN_FRACTION = 0.7
 SEED = 7
 
 
-def current_legs(feed: DataFrame) -> DataFrame:
-    """One current row per leg: its latest delivery; conflicting legs left out."""
-    return latest_versions(feed, KEY, STAMP)
+def current_legs(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One current row per leg: its latest delivery; conflicting legs left out.
+
+    ``columns`` keeps only those columns (plus leg_id and loaded_at).
+    """
+    return latest_versions(feed, KEY, STAMP, columns)
 
 
 def conflicting_deliveries(feed: DataFrame) -> DataFrame:

@@ -38,14 +38,22 @@ def reported_times(df: DataFrame, columns=("loaded_at", "first_loaded_at", "last
     )
 
 
-def legs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current legs: one row per leg, its latest delivery; conflicting legs left out."""
-    return flights.current_legs(feed(spark, base_dir))
+def legs(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """Current legs: one row per leg, its latest delivery; conflicting legs left out.
 
+    Naming ``columns`` keeps only those (plus leg_id and loaded_at), so the
+    reduction shuffles no more than the job reads.
+    """
+    return flights.current_legs(feed(spark, base_dir), list(columns) or None)
+
+
+def stored_legs(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """Current legs written to a run folder, for jobs that pass over them several times.
 
-def stored_legs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current legs written to a run folder, for jobs that pass over them several times."""
-    return save_table(legs(spark, base_dir), f"{run_dir(spark, 'current_legs')}/current")
+    By default only the columns the collapse and model steps read are kept.
+    """
+    cols = list(columns) or flights.MODEL_INPUT
+    return save_table(legs(spark, base_dir, *cols), f"{run_dir(spark, 'current_legs')}/current")
 
 
 # ---------------------------------------------------------------- current legs
@@ -111,7 +119,7 @@ def late_leg_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def label_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count and share of late and on-time current legs."""
-    return profile.label_distribution(legs(spark, base_dir), flights.LABEL)
+    return profile.label_distribution(legs(spark, base_dir, flights.LABEL), flights.LABEL)
 
 
 def label_split(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -128,17 +136,17 @@ def label_split(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def class_counts_by_tail(spark: SparkSession, base_dir: str) -> DataFrame:
     """Late, on-time and unlabelled legs per tail number, every tail included."""
-    return profile.class_counts(legs(spark, base_dir), "tail_num", flights.LABEL)
+    return profile.class_counts(legs(spark, base_dir, "tail_num", flights.LABEL), "tail_num", flights.LABEL)
 
 
 def value_counts_by_origin(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current legs per origin airport, largest first."""
-    return profile.value_counts(legs(spark, base_dir), "origin")
+    return profile.value_counts(legs(spark, base_dir, "origin"), "origin")
 
 
 def _rate_by(key: str):
     def job(spark: SparkSession, base_dir: str) -> DataFrame:
-        return profile.rate_by(legs(spark, base_dir), key, flights.LABEL)
+        return profile.rate_by(legs(spark, base_dir, key, flights.LABEL), key, flights.LABEL)
 
     job.__name__ = f"delay_rate_by_{key}"
     job.__doc__ = f"Late-arrival rate per level of {key}, over levels seen in both classes."
@@ -161,12 +169,14 @@ delay_rate_by_distance = _rate_by("distance")
 
 def delay_rate_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """All twelve rate profiles in one long table, from one scan."""
-    return profile.rate_profiles(legs(spark, base_dir), flights.PROFILE_KEYS, flights.LABEL)
+    return profile.rate_profiles(
+        legs(spark, base_dir, *flights.PROFILE_KEYS, flights.LABEL), flights.PROFILE_KEYS, flights.LABEL
+    )
 
 
 def delay_rate_by_arrival_block(spark: SparkSession, base_dir: str) -> DataFrame:
     """Late-arrival rate per arrival hour block (the model's bucketed arrival time)."""
-    blocks = legs(spark, base_dir).where(F.col("arr_time").isNotNull()).select(
+    blocks = legs(spark, base_dir, "arr_time", flights.LABEL).where(F.col("arr_time").isNotNull()).select(
         time_block("arr_time").alias("arrival_time_block"), flights.LABEL
     )
     return profile.rate_by(blocks, "arrival_time_block", flights.LABEL)
@@ -174,31 +184,33 @@ def delay_rate_by_arrival_block(spark: SparkSession, base_dir: str) -> DataFrame
 
 def route_delay_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Legs and late-arrival rate per directed (origin, dest) pair."""
-    return profile.group_rates(legs(spark, base_dir), ["origin", "dest"], flights.LABEL)
+    return profile.group_rates(legs(spark, base_dir, "origin", "dest", flights.LABEL), ["origin", "dest"], flights.LABEL)
 
 
 def carrier_origin_delay_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Legs and late-arrival rate per (carrier, origin) pair."""
     return profile.group_rates(
-        legs(spark, base_dir), ["op_unique_carrier", "origin"], flights.LABEL
+        legs(spark, base_dir, "op_unique_carrier", "origin", flights.LABEL), ["op_unique_carrier", "origin"], flights.LABEL
     )
 
 
 def departure_arrival_contingency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Legs per (departure-delay flag, arrival-delay flag) pair."""
-    return profile.cross_counts(legs(spark, base_dir), ["dep_del15", "arr_del15"])
+    return profile.cross_counts(legs(spark, base_dir, "dep_del15", "arr_del15"), ["dep_del15", "arr_del15"])
 
 
 def two_class_levels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per collapsible column: levels and legs, and how many of each are in both classes."""
     return profile.level_coverage(
-        legs(spark, base_dir), [s.column for s in flights.STAGES], flights.LABEL
+        legs(spark, base_dir, *[s.column for s in flights.STAGES], flights.LABEL),
+        [s.column for s in flights.STAGES],
+        flights.LABEL,
     )
 
 
 def daily_operations_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per flight date: legs, cancellations, diversions, late and on-time legs, late share."""
-    return legs(spark, base_dir).groupBy("fl_date").agg(
+    return legs(spark, base_dir, "fl_date", "cancelled", "diverted", flights.LABEL).groupBy("fl_date").agg(
         F.count(F.lit(1)).alias("n_legs"),
         F.count_if(F.col("cancelled") == 1).alias("n_cancelled"),
         F.count_if(F.col("diverted") == 1).alias("n_diverted"),
@@ -209,7 +221,9 @@ def daily_operations_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def carrier_rolling_delay_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seven-day trailing late-arrival rate per carrier and flight date."""
-    rows = legs(spark, base_dir).where(F.col("op_unique_carrier").isNotNull())
+    rows = legs(spark, base_dir, "op_unique_carrier", "fl_date", flights.LABEL).where(
+        F.col("op_unique_carrier").isNotNull()
+    )
     return quality.rolling_rate(rows, "op_unique_carrier", "fl_date", flights.LABEL, 7)
 
 
@@ -218,7 +232,9 @@ def carrier_rolling_delay_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def carrier_code_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Legs per (carrier code, carrier id) pair, and whether the carrier list holds the pair."""
-    pairs = legs(spark, base_dir).groupBy("op_unique_carrier", "op_carrier_airline_id").agg(
+    pairs = legs(spark, base_dir, "op_unique_carrier", "op_carrier_airline_id").groupBy(
+        "op_unique_carrier", "op_carrier_airline_id"
+    ).agg(
         F.count(F.lit(1)).alias("n_legs")
     )
     listed = read_table(spark, base_dir, "carriers").select(
@@ -235,7 +251,10 @@ def carrier_code_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def airport_code_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per role and (code, id, id version): legs, and legs with no airport version valid that day."""
-    cur = legs(spark, base_dir)
+    cur = legs(
+        spark, base_dir, "origin", "origin_airport_id", "origin_airport_seq_id",
+        "dest", "dest_airport_id", "dest_airport_seq_id", "fl_date",
+    )
     roles = []
     for role, prefix in (("origin", "origin"), ("dest", "dest")):
         roles.append(
@@ -276,7 +295,9 @@ def airport_code_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def enrich_legs_with_lookups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every current leg with its carrier name and origin and destination airport names."""
-    cur = legs(spark, base_dir).select(
+    cur = legs(
+        spark, base_dir, "op_unique_carrier", "origin", "origin_airport_seq_id", "dest", "dest_airport_seq_id"
+    ).select(
         "leg_id", "op_unique_carrier", "origin", "origin_airport_seq_id", "dest", "dest_airport_seq_id"
     )
     carriers = read_table(spark, base_dir, "carriers").select(
@@ -297,7 +318,9 @@ def enrich_legs_with_lookups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def clock_time_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Missing, valid and impossible departure and arrival clock times of current legs."""
-    cur = legs(spark, base_dir).select("dep_time", "arr_time", "cancelled")
+    cur = legs(spark, base_dir, "dep_time", "arr_time", "cancelled").select(
+        "dep_time", "arr_time", "cancelled"
+    )
     long = cur.unpivot(["cancelled"], ["dep_time", "arr_time"], "column", "t")
     return long.groupBy("column").agg(
         F.count_if(F.col("t").isNull()).alias("n_null"),
@@ -311,7 +334,7 @@ def clock_time_validation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def code_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tail and flight numbers written several ways (case, surrounding space, leading zeros)."""
-    cur = legs(spark, base_dir).select("tail_num", "op_carrier_fl_num")
+    cur = legs(spark, base_dir, "tail_num", "op_carrier_fl_num").select("tail_num", "op_carrier_fl_num")
     tails = quality.spelling_variants(cur, "tail_num", quality.trim_upper(F.col("variant")))
     flights_ = quality.spelling_variants(
         cur,
@@ -327,7 +350,9 @@ def route_distance_consistency(
     spark: SparkSession, base_dir: str, max_distance: int = 6000
 ) -> DataFrame:
     """Per directed airport pair: reported distances, missing, impossible, distinct, modal."""
-    cur = legs(spark, base_dir).where(F.col("origin").isNotNull() & F.col("dest").isNotNull())
+    cur = legs(spark, base_dir, "origin", "dest", "distance").where(
+        F.col("origin").isNotNull() & F.col("dest").isNotNull()
+    )
     valid = (F.col("distance") >= 1) & (F.col("distance") <= max_distance)
     spread = quality.value_spread(cur, ["origin", "dest"], "distance", valid)
     return spread.withColumn(
@@ -339,7 +364,7 @@ def route_distance_consistency(
 
 def arrival_time_block(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each current leg's arrival time and its hour block."""
-    return legs(spark, base_dir).where(F.col("arr_time").isNotNull()).select(
+    return legs(spark, base_dir, "arr_time").where(F.col("arr_time").isNotNull()).select(
         "leg_id", "arr_time", time_block("arr_time").alias("arrival_time_block")
     )
 
@@ -349,7 +374,7 @@ def arrival_time_block(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def level_stats_tail_number(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per two-class tail number: its late-arrival rate and its support among current legs."""
-    counts = profile.class_counts(legs(spark, base_dir), "tail_num", flights.LABEL)
+    counts = profile.class_counts(legs(spark, base_dir, "tail_num", flights.LABEL), "tail_num", flights.LABEL)
     return profile.with_rate(counts).select(
         "level", "rate", (F.col("n_pos") + F.col("n_neg") + F.col("n_other")).alias("support")
     )
@@ -430,7 +455,7 @@ def distinct_levels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def collapse_threshold_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Levels and legs kept, bucketed and dropped by tail-number collapses over a threshold grid."""
-    counts = profile.class_counts(legs(spark, base_dir), "tail_num", flights.LABEL)
+    counts = profile.class_counts(legs(spark, base_dir, "tail_num", flights.LABEL), "tail_num", flights.LABEL)
     stats = counts.select(
         F.when(
             (F.col("n_pos") > 0) & (F.col("n_neg") > 0),
@@ -562,7 +587,7 @@ def classification_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 def score_open_legs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score legs awaiting an outcome with the saved model; write scores and unscorable legs."""
     run = trained_model(spark, base_dir)
-    open_rows = flights.current_legs(read_table(spark, base_dir, "open_legs"))
+    open_rows = flights.current_legs(read_table(spark, base_dir, "open_legs"), flights.MODEL_INPUT)
     scores, rejects = delay_model.score(open_rows, run)
     out = run_dir(spark, "score_open_legs")
     rejects.write.mode("overwrite").parquet(f"{out}/rejects")
@@ -612,15 +637,15 @@ def delay_model_end_to_end(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_distinct_levels(spark: SparkSession, base_dir: str) -> DataFrame:
     """HyperLogLog estimates of the distinct values of five categorical columns."""
     cols = ["op_unique_carrier", "tail_num", "op_carrier_fl_num", "origin", "dest"]
-    return approx.approx_distinct(legs(spark, base_dir), cols, 0.01)
+    return approx.approx_distinct(legs(spark, base_dir, *cols), cols, 0.01)
 
 
 def approx_delay_rate_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate quantiles of the per-tail late-arrival rate, for picking thresholds."""
-    rates = profile.rate_by(legs(spark, base_dir), "tail_num", flights.LABEL)
+    rates = profile.rate_by(legs(spark, base_dir, "tail_num", flights.LABEL), "tail_num", flights.LABEL)
     return approx.approx_quantiles(rates, "rate", [0.1, 0.25, 0.5, 0.75, 0.9])
 
 
 def approx_top_tails(spark: SparkSession, base_dir: str) -> DataFrame:
     """The twenty most-flown tail numbers with their leg counts."""
-    return approx.top_values(legs(spark, base_dir), "tail_num", 20)
+    return approx.top_values(legs(spark, base_dir, "tail_num"), "tail_num", 20)
