@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # Text matched by an integer field: optional spaces, an optional sign, digits, an
 # optional fraction made of zeros only, optional spaces ("0605", " 812", "1.00").
 WHOLE_NUMBER_PATTERN = r"^\s*([+-]?[0-9]+)(\.0*)?\s*$"
+# Characters of whole-number text needing no pattern: digits, signs and the white
+# space the pattern's \s matches (space, tab, line feed, vertical tab, form feed, CR).
+PLAIN_CHARACTERS = "0123456789+- \t\n\x0b\x0c\r"
 
 
 def _col(c: str | Column) -> Column:
@@ -81,5 +84,9 @@ def whole_number(text: str | Column) -> Column:
     ('1.5', 'abc', 'NaN') or does not fit an int; callers tell the two apart.
     """
     t = _col(text)
+    # Text made only of digits, signs and white space is settled by a plain cast,
+    # which agrees with the pattern on such text; only the rest (such as '1.00'
+    # or 'abc') pays for the regular expression.
+    plain = F.translate(t, PLAIN_CHARACTERS, "") == ""
     digits = F.regexp_extract(t, WHOLE_NUMBER_PATTERN, 1)
-    return F.when(t.rlike(WHOLE_NUMBER_PATTERN), digits.try_cast("int"))
+    return F.when(plain, t.try_cast("int")).when(digits != "", digits.try_cast("int"))

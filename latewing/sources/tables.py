@@ -14,8 +14,19 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table of a data folder."""
-    return spark.read.parquet(table_path(base_dir, name))
+    """Read one Parquet table of a data folder.
+
+    A scan yields one partition per file split, and a small file stored as a
+    single row group cannot be split. When a scan has fewer partitions than the
+    cluster has cores, its rows are spread round-robin over that many partitions,
+    so the first stage of a job (filters, digests, partial aggregates) is not
+    left to one task. Large tables have many splits and are read as they are.
+    """
+    df = spark.read.parquet(table_path(base_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def read_stream(
