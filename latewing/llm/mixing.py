@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from latewing.workspace import run_dir, save_table
+
 
 def uniform(seed: int, *columns: Column | str) -> Column:
     """A number in [0, 1) that depends only on the seed and the columns' values."""
@@ -72,8 +74,11 @@ def mix_sources(
     sums = known.agg(F.sum("_n"), F.sum("_weight")).first()
     whole = docs.count() if total is None else total
     scale = whole / sums[1] if sums[1] else 0.0
-    rates = known.select(
-        "_source", poisson_cdf(F.coalesce(F.col("_weight") * scale / F.col("_n"), F.lit(0.0))).alias("_cdf")
+    rate = F.coalesce(F.col("_weight") * scale / F.col("_n"), F.lit(0.0))
+    # Read from a file, the table has a known size, so few sources are joined without a shuffle.
+    rates = save_table(
+        known.select("_source", poisson_cdf(rate).alias("_cdf")),
+        f"{run_dir(docs.sparkSession, 'source-mix')}/rates",
     )
     repeated = (
         docs.select(
