@@ -14,6 +14,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from latewing.workspace import run_dir, save_table
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back.
+
+    Unlike a checkpoint, this doesn't compute the last stage twice.
+    """
+    return save_table(df, run_dir(df.sparkSession, job))
+
 
 def into_cells(rows: DataFrame, group: list[str], row_id: str, n_blocks: Column) -> DataFrame:
     """``rows`` repeated for each cell they take part in, with cells kept together.

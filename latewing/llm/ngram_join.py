@@ -16,9 +16,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latewing.llm.blocks import into_cells, runs, smallest_linked
+from latewing.llm.blocks import into_cells, runs, smallest_linked, stored
 from latewing.llm.components import connected_components
-from latewing.workspace import cut_lineage, run_dir, save_table
 
 N_HASHES = 128
 #: Candidates agree on all values of one band; at similarity 0.8 all bands differ once in 20,000 pairs.
@@ -149,7 +148,6 @@ def link_similar_texts(
     Texts with equal sets are compared once and counted with their number. Pairs of other
     texts are never returned or stored: every comparison sums the links of each row.
     """
-    spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = dict(rows.dtypes)["id"]
 
@@ -177,13 +175,13 @@ def link_similar_texts(
                     names=["id", "same", "signature", "bands"],
                 )
 
-    where = run_dir(spark, "similar-texts")
-    described = save_table(
+    described = stored(
         rows.mapInArrow(describe, f"id {kind}, same string, signature binary, bands array<long>"),
-        f"{where}/signatures",
+        "similar-texts",
     )
-    distinct = cut_lineage(
-        described.where("same is not null").groupBy("same").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    distinct = stored(
+        described.where("same is not null").groupBy("same").agg(F.min("id").alias("id"), F.count("*").alias("copies")),
+        "similar-texts",
     )
     first = described.join(distinct.select("id", "same"), ["id", "same"], "left_semi").dropDuplicates(["id"])
     bands = first.select("id", F.explode("bands").alias("band"))
@@ -209,9 +207,10 @@ def link_similar_texts(
 
     cells = into_cells(members, ["band"], "id", F.ceil(F.col("n") / BLOCK_ROWS))
     groups = connected_components(cells.mapInArrow(connect, f"id {kind}, hub {kind}"))
-    texts = cut_lineage(
+    texts = stored(
         rows.join(groups, "id").join(distinct, "id").dropDuplicates(["id"])
-        .select("id", "component", "copies", "text")
+        .select("id", "component", "copies", "text"),
+        "similar-texts",
     )
     sizes = texts.groupBy("component").agg(
         F.greatest(F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum(F.octet_length("text")) / BLOCK_BYTES)).alias("n")
@@ -239,7 +238,7 @@ def link_similar_texts(
                 )
 
     cells = into_cells(texts.join(sizes, "component"), ["component"], "id", F.col("n"))
-    found = cut_lineage(cells.mapInArrow(verify, f"id {kind}, hub {kind}, links long"))
+    found = stored(cells.mapInArrow(verify, f"id {kind}, hub {kind}, links long"), "similar-texts")
     classes = (
         distinct.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
         .join(connected_components(found.select("id", "hub")), "id", "left")

@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from latewing.llm.blocks import stored
 from latewing.llm.vector_dedup import finite, matrix
-from latewing.workspace import cut_lineage, run_dir
+from latewing.workspace import run_dir
 
 #: Queries compared with all candidates in one pass; their vectors are sent to every task.
 QUERIES_PER_PASS = 8192
@@ -73,8 +74,8 @@ def top_inner_products(
             )
 
     kind = dict(rows.dtypes)["id"]
-    table = cut_lineage(
-        rows.mapInArrow(measure, f"id {kind}, vec array<double>, asks boolean, far array<double>")
+    table = stored(
+        rows.mapInArrow(measure, f"id {kind}, vec array<double>, asks boolean, far array<double>"), "pivot-table"
     )
     n_passes = max(1, math.ceil(table.where("asks").count() / QUERIES_PER_PASS))
     where, out = run_dir(spark, "top-inner-products"), f"query_id {kind}, id {kind}, score long"

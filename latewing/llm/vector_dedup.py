@@ -16,9 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latewing.llm.blocks import into_cells, runs, smallest_linked
+from latewing.llm.blocks import into_cells, runs, smallest_linked, stored
 from latewing.llm.components import connected_components
-from latewing.workspace import cut_lineage
 
 #: Vectors of a list that are compared at once with as many others.
 BLOCK_ROWS = 2048
@@ -78,8 +77,8 @@ def link_near_vectors(
     usable = rows.where(
         F.col("id").isNotNull() & F.col("label").isNotNull() & finite("vec") & F.exists("vec", lambda x: x != 0)
     )
-    distinct = cut_lineage(
-        usable.groupBy("label", "vec").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    distinct = stored(
+        usable.groupBy("label", "vec").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "near-vectors"
     )
     n, width = distinct.agg(F.count("*"), F.max(F.size("vec"))).first()
     sample = (
@@ -112,7 +111,7 @@ def link_near_vectors(
         describe,
         f"label {kinds['label']}, id {kinds['id']}, copies long, vec {kinds['vec']}, near array<int>",
     )
-    postings = cut_lineage(described.withColumn("pivot", F.explode("near")))
+    postings = stored(described.withColumn("pivot", F.explode("near")), "near-vectors")
     sizes = postings.groupBy("label", "pivot").agg(F.count("*").alias("n"))
     cells = into_cells(
         postings.join(sizes, ["label", "pivot"]).where("n > 1"),
@@ -151,7 +150,9 @@ def link_near_vectors(
                     names=["id", "hub", "links"],
                 )
 
-    found = cut_lineage(cells.mapInArrow(compare, f"id {kinds['id']}, hub {kinds['id']}, links long"))
+    found = stored(
+        cells.mapInArrow(compare, f"id {kinds['id']}, hub {kinds['id']}, links long"), "near-vectors"
+    )
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select("id", "hub"))
     classes = (
