@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from latewing.llm.blocks import stored
+
 #: N-grams are numbered by a hash of this many bits.
 BITS = 18
 UNKNOWN = "und"
@@ -119,7 +121,8 @@ def train_language_model(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
     ).where("lang is not null and text is not null")
     place = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sizes = rows.groupBy("lang").agg(F.count("*").alias("n"))
+    # Read from a file, the table has a known size: few languages are joined without a shuffle.
+    sizes = stored(rows.groupBy("lang").agg(F.count("*").alias("n")), "language-sizes")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id", F.lit("sample")), "id")
     # A first draw keeps somewhat more than is needed, so that little is sorted.
     sample = (
