@@ -212,6 +212,33 @@ def level_map_flow(level_map: DataFrame) -> DataFrame:
     )
 
 
+def compare_level_maps(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Levels whose outcome differs between two saved level maps, or that only one has.
+
+    Levels are matched per column, null with null. Each map's outcome, rate and support
+    are given; the rate of a dropped level is null.
+    """
+
+    def side(level_map: DataFrame, name: str) -> DataFrame:
+        rate = F.when(F.col("outcome") != "dropped", F.col("rate"))
+        return level_map.select(
+            F.col("column").alias(f"{name}_column"), F.col("level").alias(f"{name}_level"),
+            F.col("outcome").alias(f"{name}_outcome"), rate.alias(f"{name}_rate"),
+            F.col("support").cast("bigint").alias(f"{name}_support"),
+        )
+
+    same = (F.col("old_column") == F.col("new_column")) & F.col("old_level").eqNullSafe(F.col("new_level"))
+    return (
+        side(old, "old").join(side(new, "new"), same, "full_outer")
+        .where(~F.col("old_outcome").eqNullSafe(F.col("new_outcome")))
+        .select(
+            F.coalesce("old_column", "new_column").alias("column"),
+            F.coalesce("old_level", "new_level").alias("level"),
+            "old_outcome", "new_outcome", "old_rate", "new_rate", "old_support", "new_support",
+        )
+    )
+
+
 def threshold_sweep(
     stats: DataFrame,
     lows: Sequence[float],
@@ -220,14 +247,14 @@ def threshold_sweep(
 ) -> DataFrame:
     """Outcome counts of one-stage collapses over a grid of thresholds.
 
-    ``stats`` has one row per level with ``rate`` (null unless two-class) and
-    ``support``. All settings are evaluated in one aggregate over the level table.
+    ``stats`` has one row per ``level`` with ``rate`` (null unless two-class) and
+    ``support``. A real level with the bucket's name counts as part of the bucket. All settings are evaluated in one aggregate over the level table.
     """
     grid = [(lo, hi, ms) for lo in lows for hi in highs for ms in min_supports]
     two = F.col("rate").isNotNull()
     aggs = []
     for g, (lo, hi, ms) in enumerate(grid):
-        keep = two & ((F.col("rate") > hi) | (F.col("rate") < lo)) & (F.col("support") > ms)
+        keep = two & ~F.col("level").eqNullSafe(BUCKET) & ((F.col("rate") > hi) | (F.col("rate") < lo)) & (F.col("support") > ms)
         aggs += [
             F.count_if(keep).alias(f"a{g}"),
             F.coalesce(F.sum(F.when(keep, F.col("support"))), F.lit(0)).alias(f"b{g}"),

@@ -1,10 +1,8 @@
-"""Joins of a large table with a level table whose size is checked first.
+"""Joins of a large table with a level table (one row per distinct value of a column).
 
-A level table (one row per distinct value of a column) is small for columns such
-as airports or carriers, but nothing guarantees it: a column can have as many
-levels as rows. So a level table is broadcast only after counting its rows
-against a bound; above the bound the join falls back to a shuffled sort-merge
-join, where adaptive execution still handles skewed keys.
+A level table is small for columns such as airports or carriers, but a column can have as
+many levels as rows. So Spark chooses the join by the table's size in bytes, which it knows
+for stored tables and measures for others while the query runs.
 """
 
 from __future__ import annotations
@@ -12,33 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Broadcast a level table only up to this many rows (a few megabytes of narrow rows).
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def sized_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``small`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
-
-    Counting runs the plan of ``small``; pass a materialised table to keep that cheap.
-    """
-    if small.count() <= max_rows:
-        return F.broadcast(small)
-    return small
-
 
 def join_levels(
-    df: DataFrame,
-    levels: DataFrame,
-    key: str,
-    level_col: str = "level",
-    how: str = "left",
-    max_rows: int = BROADCAST_MAX_ROWS,
+    df: DataFrame, levels: DataFrame, key: str, level_col: str = "level", how: str = "left"
 ) -> DataFrame:
     """Join ``df`` to a level table on ``df[key] <=> levels[level_col]``; null matches null.
 
     The level column is dropped from the result, so ``df`` keeps its own columns.
     """
     tag = f"_{level_col}_{key}_join"
-    right = sized_broadcast(levels.withColumnRenamed(level_col, tag), max_rows)
-    cond = F.col(key).eqNullSafe(F.col(tag))
-    return df.join(right, cond, how).drop(tag)
+    right = levels.withColumnRenamed(level_col, tag)
+    return df.join(right, F.col(key).eqNullSafe(F.col(tag)), how).drop(tag)

@@ -41,6 +41,17 @@ class ModelSettings:
     train_fraction: float = flights.TRAIN_FRACTION
 
 
+@dataclass
+class ModelData:
+    """What a forest is trained on, and the fitted state that encodes it."""
+
+    level_map: DataFrame
+    model_table: DataFrame
+    split: DataFrame
+    codes: DataFrame
+    vectors: DataFrame
+
+
 @dataclass
 class ModelRun:
     """Tables and model written by one training run.
@@ -93,10 +104,10 @@ def vector_slots() -> list[str]:
     return flights.INDEX_COLUMNS + flights.NUMERIC
 
 
-def train(
+def prepare(
     spark: SparkSession, legs: DataFrame, folder: str, settings: ModelSettings | None = None
-) -> ModelRun:
-    """Run the whole training job over ``legs`` and write every stage under ``folder``."""
+) -> ModelData:
+    """Collapse, clean, sample, split and encode ``legs``; every table is written under ``folder``."""
     s = settings or ModelSettings()
     level_map = save_table(flights.fit_collapses(legs), f"{folder}/level_map")
     collapsed = flights.collapse(legs, level_map)
@@ -108,12 +119,26 @@ def train(
         f"{folder}/codes",
     )
     vectors = save_table(feature_table(rows, codes, s.id_col), f"{folder}/vectors")
+    return ModelData(level_map, model_table, split, codes, vectors)
+
+
+def load_data(spark: SparkSession, folder: str) -> ModelData:
+    """The tables that ``prepare`` wrote under ``folder``."""
+    names = ("level_map", "model_table", "split", "codes", "vectors")
+    return ModelData(*[spark.read.parquet(f"{folder}/{name}") for name in names])
+
+
+def fit(
+    spark: SparkSession, data: ModelData, folder: str, settings: ModelSettings | None = None
+) -> ModelRun:
+    """Train and evaluate a forest on prepared data; the forest and its results go to ``folder``."""
+    s = settings or ModelSettings()
     train_rows = with_features(
-        vectors.where(F.col("split") == "train"), vector_slots()
+        data.vectors.where(F.col("split") == "train"), vector_slots()
     ).repartition(spark.sparkContext.defaultParallelism)
     forest = forest_estimator(s.num_trees, s.seed, s.max_depth, s.max_bins).fit(train_rows)
     forest.write().overwrite().save(f"{folder}/forest")
-    test_rows = with_features(vectors.where(F.col("split") == "test"), vector_slots())
+    test_rows = with_features(data.vectors.where(F.col("split") == "test"), vector_slots())
     predictions = save_table(
         predict(forest, test_rows).select(s.id_col, "label", "probability", "prediction"),
         f"{folder}/predictions",
@@ -123,26 +148,32 @@ def train(
     spark.createDataFrame([(s.num_trees, s.seed)], "num_trees int, seed int").write.mode(
         "overwrite"
     ).parquet(f"{folder}/manifest")
-    return ModelRun(folder, level_map, model_table, split, codes, vectors, forest, predictions, metrics)
+    return ModelRun(
+        folder, data.level_map, data.model_table, data.split, data.codes, data.vectors, forest, predictions, metrics
+    )
 
 
-def load(spark: SparkSession, folder: str) -> ModelRun | None:
-    """The run saved under ``folder``, or None when it is missing or incomplete."""
+def train(
+    spark: SparkSession, legs: DataFrame, folder: str, settings: ModelSettings | None = None
+) -> ModelRun:
+    """Run the whole training job over ``legs`` and write every stage under ``folder``."""
+    return fit(spark, prepare(spark, legs, folder, settings), folder, settings)
+
+
+def load(spark: SparkSession, folder: str, data: ModelData | None = None) -> ModelRun | None:
+    """The run saved under ``folder``, or None when it is missing or incomplete.
+
+    ``data`` is what it was trained on, if that is stored elsewhere.
+    """
+    read = spark.read.parquet
     try:
-        spark.read.parquet(f"{folder}/manifest")
+        read(f"{folder}/manifest")
     except AnalysisException:
         return None
-    read = spark.read.parquet
+    d = data or load_data(spark, folder)
     return ModelRun(
-        folder,
-        read(f"{folder}/level_map"),
-        read(f"{folder}/model_table"),
-        read(f"{folder}/split"),
-        read(f"{folder}/codes"),
-        read(f"{folder}/vectors"),
-        None,
-        read(f"{folder}/predictions"),
-        read(f"{folder}/metrics"),
+        folder, d.level_map, d.model_table, d.split, d.codes, d.vectors, None,
+        read(f"{folder}/predictions"), read(f"{folder}/metrics"),
     )
 
 

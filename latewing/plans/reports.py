@@ -8,7 +8,7 @@ run folder in the shared checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from latewing.functions.columns import clock_time_valid, is_negative, is_positive, ratio, time_block
@@ -17,8 +17,8 @@ from latewing.operators.prepare import mark_rows
 from latewing.operators.sampling import hash_split
 from latewing.plans import delay_model, flights
 from latewing.sources import export_csv
-from latewing.sources.tables import read_table
-from latewing.workspace import run_dir, save_table, stable_dir
+from latewing.sources.tables import read_table, table_path
+from latewing.workspace import fingerprint, run_dir, save_table, saved_once
 
 # ---------------------------------------------------------------- inputs
 
@@ -67,13 +67,16 @@ def current_flight_legs(spark: SparkSession, base_dir: str) -> DataFrame:
     return reported_times(save_table(flights.current_legs(rows), f"{out}/current"))
 
 
-def incremental_leg_merge(spark: SparkSession, base_dir: str, cutoff=None) -> DataFrame:
+def incremental_leg_merge(
+    spark: SparkSession, base_dir: str, cutoff=None, folder: str | None = None
+) -> DataFrame:
     """Build the stored current legs from rows loaded up to ``cutoff``, then merge the rest.
 
     The merge keeps each leg's top rows (its distinct rows with the greatest load
     stamp), so it is idempotent and any cutoff gives the full rebuild. Without a
     cutoff, the median load stamp is used. Each step writes a new committed
-    version, so a stop part-way leaves the stored table as it was.
+    version, so a stop part-way leaves the stored table as it was; a call with the
+    same ``folder`` (by default a new one) then goes on from there.
     """
     from latewing.streaming.feed import FeedMerge
 
@@ -82,7 +85,7 @@ def incremental_leg_merge(spark: SparkSession, base_dir: str, cutoff=None) -> Da
         cutoff = rows.agg(F.percentile_approx(flights.STAMP, 0.5)).first()[0]
     stamp = F.col(flights.STAMP)
     merge = FeedMerge(
-        spark, f"{run_dir(spark, 'incremental_leg_merge')}/tables", flights.KEY, flights.STAMP, rows.columns
+        spark, f"{folder or run_dir(spark, 'incremental_leg_merge')}/tables", flights.KEY, flights.STAMP, rows.columns
     )
     merge(rows.where(stamp <= F.lit(cutoff)), 0)
     merge(rows.where(stamp > F.lit(cutoff)), 1)
@@ -125,7 +128,7 @@ def label_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 def label_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write late and on-time legs as two tables; return (leg_id, class) for both."""
     out = run_dir(spark, "label_split")
-    cur = legs(spark, base_dir)
+    cur = save_table(legs(spark, base_dir), f"{out}/legs")
     late, on_time = profile.label_split(cur, flights.LABEL)
     a = save_table(late, f"{out}/delay")
     b = save_table(on_time, f"{out}/on_time")
@@ -187,6 +190,16 @@ def route_delay_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.group_rates(legs(spark, base_dir, "origin", "dest", flights.LABEL), ["origin", "dest"], flights.LABEL)
 
 
+def route_delay_profile_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Late-arrival rate per route and departure block, and each block's part of the route's late legs."""
+    route = ["origin", "dest"]
+    cells = profile.group_rates(
+        legs(spark, base_dir, *route, "dep_time_blk", flights.LABEL), [*route, "dep_time_blk"], flights.LABEL
+    )
+    late = F.sum("n_pos").over(Window.partitionBy(*route))
+    return cells.withColumn("share_of_route_late", ratio("n_pos", late))
+
+
 def carrier_origin_delay_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Legs and late-arrival rate per (carrier, origin) pair."""
     return profile.group_rates(
@@ -301,7 +314,7 @@ def enrich_legs_with_lookups(spark: SparkSession, base_dir: str) -> DataFrame:
         "leg_id", "op_unique_carrier", "origin", "origin_airport_seq_id", "dest", "dest_airport_seq_id"
     )
     carriers = read_table(spark, base_dir, "carriers").select(
-        F.col("carrier_code").alias("_cc"), F.trim(F.col("carrier_name")).alias("carrier_name")
+        F.col("carrier_code").alias("_cc"), quality.trim_blanks(F.col("carrier_name")).alias("carrier_name")
     )
     airports = read_table(spark, base_dir, "airports").select(
         F.col("airport_seq_id").alias("_seq"), F.col("display_name")
@@ -436,6 +449,18 @@ def collapse_level_map(spark: SparkSession, base_dir: str) -> DataFrame:
     return _chain(spark, base_dir)[2]
 
 
+def collapse_level_map_compare(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Levels that the collapses treat otherwise than in the month before, with both months' figures."""
+    out = run_dir(spark, "collapse_level_map_compare")
+
+    def level_map(table: str) -> DataFrame:
+        month = flights.current_legs(read_table(spark, base_dir, table), flights.MODEL_INPUT)
+        month = save_table(month, f"{out}/{table}")
+        return save_table(flights.fit_collapses(month), f"{out}/{table}_level_map")
+
+    return collapse.compare_level_maps(level_map("prior_legs"), level_map("flight_legs"))
+
+
 def cardinality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct levels of each collapsed column just before and just after its collapse."""
     return collapse.level_map_cardinality(_chain(spark, base_dir)[2])
@@ -457,6 +482,7 @@ def collapse_threshold_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Levels and legs kept, bucketed and dropped by tail-number collapses over a threshold grid."""
     counts = profile.class_counts(legs(spark, base_dir, "tail_num", flights.LABEL), "tail_num", flights.LABEL)
     stats = counts.select(
+        "level",
         F.when(
             (F.col("n_pos") > 0) & (F.col("n_neg") > 0),
             ratio("n_pos", F.col("n_pos") + F.col("n_neg")),
@@ -516,33 +542,56 @@ def model_table_preview(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- model
 
 
-def trained_model(spark: SparkSession, base_dir: str) -> delay_model.ModelRun:
-    """The training run for this data folder: loaded when saved, else trained and saved."""
-    folder = stable_dir(spark, "delay_model", base_dir, "flight_legs")
-    run = delay_model.load(spark, folder)
-    if run is None:
-        run = delay_model.train(spark, stored_legs(spark, base_dir), folder)
-    return run
+def _model_key(spark: SparkSession, base_dir: str, settings: delay_model.ModelSettings) -> list[str]:
+    return [base_dir, fingerprint(spark, table_path(base_dir, "flight_legs")), repr(settings)]
+
+
+def model_data(
+    spark: SparkSession, base_dir: str, settings: delay_model.ModelSettings | None = None
+) -> delay_model.ModelData:
+    """Sampled, split and encoded legs: those saved for the same files and settings, or new ones."""
+    s = settings or delay_model.ModelSettings()
+    folder = saved_once(
+        spark, "model_data", _model_key(spark, base_dir, s),
+        lambda folder: delay_model.prepare(spark, stored_legs(spark, base_dir), folder, s),
+    )
+    return delay_model.load_data(spark, folder)
+
+
+def trained_model(
+    spark: SparkSession, base_dir: str, settings: delay_model.ModelSettings | None = None
+) -> delay_model.ModelRun:
+    """The forest saved for the same files and settings, or a new one.
+
+    A feed that has grown or changed is trained on anew.
+    """
+    s = settings or delay_model.ModelSettings()
+    data = model_data(spark, base_dir, s)
+    folder = saved_once(
+        spark, "delay_model", _model_key(spark, base_dir, s),
+        lambda folder: delay_model.fit(spark, data, folder, s),
+    )
+    return delay_model.load(spark, folder, data)
 
 
 def stratified_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every late model row and a hash-chosen quarter of on-time rows."""
-    return trained_model(spark, base_dir).split.select("leg_id", "label")
+    return model_data(spark, base_dir).split.select("leg_id", "label")
 
 
 def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """The sampled rows split 70/30 by a hash of the leg id."""
-    return trained_model(spark, base_dir).split
+    return model_data(spark, base_dir).split
 
 
 def string_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Category codes of the eight categorical columns, fitted on the training split."""
-    return trained_model(spark, base_dir).codes
+    return model_data(spark, base_dir).codes
 
 
 def feature_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every sampled row as its eleven-slot feature vector, one column per slot."""
-    return trained_model(spark, base_dir).vectors
+    return model_data(spark, base_dir).vectors
 
 
 def forest_train(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -584,6 +633,18 @@ def classification_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return trained_model(spark, base_dir).metrics.select("f1", "recall", "precision", "accuracy")
 
 
+def model_drift_by_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per flight date: test legs, late share, predicted late share and accuracy of the forest."""
+    dates = legs(spark, base_dir, "fl_date").select("leg_id", "fl_date")
+    share = lambda c: F.avg(c.cast("double"))
+    return trained_model(spark, base_dir).predictions.join(dates, "leg_id").groupBy("fl_date").agg(
+        F.count("*").alias("n_test"),
+        share(F.col("label") == 1).alias("positive_rate"),
+        share(F.col("prediction") == 1).alias("predicted_rate"),
+        share(F.col("label") == F.col("prediction")).alias("accuracy"),
+    )
+
+
 def score_open_legs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score legs awaiting an outcome with the saved model; write scores and unscorable legs."""
     run = trained_model(spark, base_dir)
@@ -609,6 +670,15 @@ def ontime_csv_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return save_table(export_csv.accepted_records(parsed), f"{out}/records")
 
 
+def ingest_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """Parse the export's text files under ``path`` into typed records; rejected lines are written."""
+    out = run_dir(spark, "export_files")
+    lines = export_csv.read_export_files(spark, path, f"{out}/lines")
+    parsed = save_table(export_csv.parse_export_lines(lines), f"{out}/parsed")
+    export_csv.quarantined_lines(parsed).write.parquet(f"{out}/quarantine")
+    return save_table(export_csv.accepted_records(parsed), f"{out}/records")
+
+
 def ontime_csv_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export lines the ingest rejects, with the first reason."""
     return export_csv.quarantined_lines(_parsed_export(spark, base_dir))

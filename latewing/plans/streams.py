@@ -2,8 +2,9 @@
 
 Each job reads its table with ``readStream``, processes all that is available in
 micro-batches (``availableNow``), keeps its progress in a checkpoint folder and
-its state in versioned tables under a fresh run folder of the shared checkpoint
-folder, and returns the final table. A long-running deployment starts the same
+its state in versioned tables under ``folder``, and returns the final table. A later call
+with the same folder goes on where the last one stopped; by default each call gets a new
+run folder in the shared checkpoint folder. A long-running deployment starts the same
 handler with a processing-time trigger instead.
 """
 
@@ -53,18 +54,18 @@ def _columns(stream: DataFrame) -> list[str]:
     return list(stream.columns)
 
 
-def streaming_leg_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+def streaming_leg_upsert(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Upsert the flight feed stream into a current-legs table; conflicts to a side table."""
-    out = run_dir(spark, "streaming_leg_upsert")
+    out = folder or run_dir(spark, "streaming_leg_upsert")
     stream = read_stream(spark, base_dir, "flight_legs")
     merge = LegUpsert(spark, f"{out}/tables", flights.KEY, flights.STAMP, _columns(stream))
     run_available(stream, merge, f"{out}/checkpoint")
     return reported_times(merge.current().select(*UPSERT_COLUMNS))
 
 
-def streaming_delay_rate_by_carrier(spark: SparkSession, base_dir: str) -> DataFrame:
+def streaming_delay_rate_by_carrier(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Late-arrival rate per carrier, kept up to date as feed rows stream in."""
-    out = run_dir(spark, "streaming_delay_rate_by_carrier")
+    out = folder or run_dir(spark, "streaming_delay_rate_by_carrier")
     stream = read_stream(spark, base_dir, "flight_legs")
     merge = CarrierRates(
         spark,
@@ -79,9 +80,9 @@ def streaming_delay_rate_by_carrier(spark: SparkSession, base_dir: str) -> DataF
     return merge.rates()
 
 
-def streaming_daily_carrier_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+def streaming_daily_carrier_rates(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Daily late-arrival counts per carrier from the feed stream; rows over a week late dropped."""
-    out = run_dir(spark, "streaming_daily_carrier_rates")
+    out = folder or run_dir(spark, "streaming_daily_carrier_rates")
     stream = read_stream(spark, base_dir, "flight_legs")
     job = DailyGroupCounts(
         spark,
@@ -98,21 +99,21 @@ def streaming_daily_carrier_rates(spark: SparkSession, base_dir: str) -> DataFra
     return job.result()
 
 
-def streaming_csv_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+def streaming_csv_ingest(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Ingest export files as they land, each once; typed records and quarantine as tables."""
-    out = run_dir(spark, "streaming_csv_ingest")
+    out = folder or run_dir(spark, "streaming_csv_ingest")
     stream = read_stream(spark, base_dir, "ontime_csv")
     job = ExportIngest(spark, f"{out}/tables")
     run_available(stream, job, f"{out}/checkpoint")
     return job.records().select(*INGEST_COLUMNS)
 
 
-def streaming_open_leg_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
+def streaming_open_leg_scoring(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Score open legs as their deliveries stream in; a newer delivery replaces the score."""
     from latewing.plans import delay_model
 
     run = trained_model(spark, base_dir)
-    out = run_dir(spark, "streaming_open_leg_scoring")
+    out = folder or run_dir(spark, "streaming_open_leg_scoring")
     stream = read_stream(spark, base_dir, "open_legs")
     job = ScoredFeed(
         spark,

@@ -12,8 +12,11 @@ import hashlib
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 _LOCAL_FALLBACK: dict[int, str] = {}
 
@@ -51,6 +54,32 @@ def stable_dir(spark: SparkSession, job: str, *key: str) -> str:
     return f"{shared_root(spark)}/latewing/{job}/{digest}"
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and modification times of the files under ``path``.
+
+    It changes when files are added, removed or rewritten. Files are listed, not read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    found = files.select(F.xxhash64("path", "length", "modificationTime").alias("h"))
+    return ":".join(map(str, found.agg(F.count("h"), F.bit_xor("h"), F.sum(F.shiftright("h", 24))).first()))
+
+
+def saved_once(spark: SparkSession, job: str, key: list[str], make: Callable[[str], object]) -> str:
+    """The folder of a finished run of ``job`` for ``key``; without one, ``make(folder)`` is run.
+
+    Each run has a folder of its own and is published when it is complete, so sessions
+    that run the same job at once don't mix their files.
+    """
+    home = stable_dir(spark, job, *key)
+    try:
+        return spark.read.parquet(f"{home}/published").agg(F.min("folder")).first()[0]
+    except AnalysisException:
+        folder = f"{home}/{uuid.uuid4().hex}"
+    make(folder)
+    spark.createDataFrame([(folder,)], "folder string").write.mode("append").parquet(f"{home}/published")
+    return folder
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame to the shared checkpoint folder and cut its lineage.
 
