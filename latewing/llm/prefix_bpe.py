@@ -22,7 +22,7 @@ NEVER = 1 << 60
 class Memo(dict):
     """Results of a function by argument; emptied when it holds ``limit`` of them."""
 
-    def __init__(self, make: Callable, limit: int = 600_000):
+    def __init__(self, make: Callable, limit: int = 200_000):
         super().__init__()
         self.make, self.limit = make, limit
 
