@@ -188,7 +188,7 @@ def test_personal_data(spark):
     # All addresses and numbers are made up for the test.
     certain = "mail a.b@c.example.com a@b.c@d.e or +1 (555) 555-0100, 10.0.0.255 10.0.0.256 1.2.3.4.5.6.7.8"
     texts = [certain, None, "", "9" * 30000, "é " + certain, "4111 1111 1111 1111, 4111111111111112"]
-    texts += [f"call +1 (555) 555-{i:04d} now" for i in range(300)] + ["call +1 (555) /555-0199 now"]
+    texts += [f"call +1 (555) 555-{i:04d} now" for i in range(300)] + ["call +1 (555) 555/0199 now"]
     got = personal_data.find_personal_data(docs(spark, texts)).orderBy("doc_id").collect()
     spans = [(texts[0][s.start : s.end], personal_data.KINDS[s.kind_no]) for s in got[0].certain]
     assert spans == [
