@@ -9,8 +9,7 @@ changes is encoded anew from the change on only.
 
 from __future__ import annotations
 
-from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 import ahocorasick
 
@@ -20,15 +19,21 @@ NEVER = 1 << 60
 
 
 class Memo(dict):
-    """Results of a function by argument; emptied when it holds ``limit`` of them."""
+    """Results of a function by argument, at most ``limit`` of them.
+
+    When half of that number is new, results not asked for since the last such time go.
+    """
 
     def __init__(self, make: Callable, limit: int = 200_000):
         super().__init__()
-        self.make, self.limit = make, limit
+        self.make, self.half, self.older = make, limit // 2, {}
 
     def __missing__(self, key):
-        value = self.make(key)
-        if len(self) >= self.limit:
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
+        if len(self) >= self.half:
+            self.older = dict(self)
             self.clear()
         self[key] = value
         return value
@@ -50,8 +55,8 @@ class PrefixBPE:
             if len(token) > 1:
                 self.endings.add_word(token, (token, len(token)))
         self.endings.make_automaton()
-        self.edges = Memo(self._edges, len(ranks) + 1000)
-        self.fits = Memo(lambda pair: self._fits(*pair))
+        self.edges = Memo(self._edges, 2 * len(ranks) + 1000)
+        self.fits = Memo(lambda pair: self._fits(*pair), 500_000)
 
     def merge(self, symbols: str, down_to: int = 1) -> list[str]:
         """The tokens of a short sequence, by joining neighbours until ``down_to`` are left."""
@@ -131,9 +136,12 @@ class PrefixBPE:
         return found[::-1]
 
     @staticmethod
-    def counts(last: list[str], size: Callable = lambda token: 1) -> array:
-        """The number of tokens of every prefix, from the empty one on."""
-        found = array("q", [0])
-        for end, token in enumerate(last, 1):
-            found.append(found[end - len(token)] + size(token))
+    def counts(last: list[str], sizes: Mapping[str, int]) -> list[int]:
+        """The number of tokens of every prefix, from the empty one on.
+
+        ``sizes`` says for how many tokens each of ``last`` counts.
+        """
+        found = [0]
+        for token in last:
+            found.append(found[-len(token)] + sizes[token])
         return found

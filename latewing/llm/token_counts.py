@@ -8,6 +8,7 @@ from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute
@@ -37,17 +38,23 @@ class TokenCounter:
         self.pieces = pieces
         self.bpe = PrefixBPE({p: rank for p, rank in pieces.items() if len(p) > 1})
         self.units = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        self.sizes = Memo(self._size)
         self.prefixes = Memo(self._prefixes)
         self.total = Memo(lambda unit: self._prefixes(unit)[-1])
 
     def _size(self, token: str) -> int:
         return 1 if token in self.pieces else len(token.encode())  # unknown symbols become bytes
 
-    def _prefixes(self, unit: str) -> array:
-        return self.bpe.counts(self.bpe.last_tokens(unit), self._size)
+    def _prefixes(self, unit: str) -> list[int]:
+        return self.bpe.counts(self.bpe.last_tokens(unit), self.sizes)
+
+    def _units(self, text: str) -> tuple[list[str], list[int]]:
+        """The text's units and the number of tokens of each."""
+        units = self.units.findall(self.library.normalize(text))
+        return units, list(map(self.total.__getitem__, units))
 
     def count(self, text: str) -> int:
-        return sum(map(self.total.__getitem__, self.units.findall(self.library.normalize(text))))
+        return sum(self._units(text)[1])
 
     def prefix_counts(self, text: str) -> array:
         """The count of text[:0], text[:1] and so on, where normalising keeps every symbol."""
@@ -62,14 +69,15 @@ class TokenCounter:
             del found[1]  # the space that the model puts before a text
         return found
 
-    def cut(self, text: str, budget: int) -> int:
-        """The length of the longest prefix of whole units with at most ``budget`` tokens."""
-        ends, counts, end, total = [0], [0], -1, 0
-        for unit in self.units.findall(self.library.normalize(text)):
-            end, total = end + len(unit), total + self.total[unit]
-            ends.append(end)
-            counts.append(total)
-        return ends[bisect_right(counts, budget) - 1]
+    def count_and_cut(self, text: str, budget: int) -> tuple[int, int]:
+        """The count, and the length of the longest prefix of whole units with at most ``budget`` tokens."""
+        units, counts = self._units(text)
+        total = sum(counts)
+        if total <= budget:
+            return total, len(text)
+        fitting = bisect_right(list(accumulate(counts)), budget)
+        # The model puts a space before a text.
+        return total, max(0, sum(map(len, units[:fitting])) - 1)
 
 
 @lru_cache(maxsize=2)
@@ -109,9 +117,9 @@ def count_tokens(
         for batch in batches:
             n, cut = array("q"), array("q")
             for text in batch.column(1):
-                text = text.as_py()
-                n.append(tokens.count(text))
-                cut.append(len(text) if n[-1] <= budget else tokens.cut(text, budget))
+                total, chars = tokens.count_and_cut(text.as_py(), budget)
+                n.append(total)
+                cut.append(chars)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.compute.binary_length(batch.column(1)).cast("int64"), pa.array(n, "int64"), pa.array(cut, "int64")],
                 names=[id_col, "n_bytes", "n_tokens", "budget_chars"],
