@@ -8,7 +8,9 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,16 +27,20 @@ def symbols(piece: str) -> str:
     return piece.encode().decode("latin-1")
 
 
+def vocabulary(rank_file: bytes) -> dict[int, bytes]:
+    """The bytes of every token, by id."""
+    pairs = (line.split() for line in rank_file.splitlines() if line)
+    return {int(rank): base64.b64decode(token) for token, rank in pairs}
+
+
 class ByteBPE:
     """Encodes each match of a split pattern alone, by the last token of every byte prefix."""
 
     def __init__(self, rank_file: bytes, pattern: str = SPLIT):
-        pairs = (line.split() for line in rank_file.splitlines() if line)
-        self.bytes = {int(rank): base64.b64decode(token) for token, rank in pairs}
-        self.ids = {token.decode("latin-1"): i for i, token in self.bytes.items()}
+        self.ids = {token.decode("latin-1"): i for i, token in vocabulary(rank_file).items()}
         self.bpe = PrefixBPE(self.ids)
         self.pattern = regex.compile(pattern)
-        self.packed = Memo(self._packed)
+        self.packed = Memo(self._packed, 500_000)
 
     def _packed(self, piece: str) -> bytes:
         return self.pack(self.bpe.last_tokens(symbols(piece)))
@@ -46,9 +52,6 @@ class ByteBPE:
         """The ids as little-endian unsigned 32-bit integers."""
         return b"".join(map(self.packed.__getitem__, self.pattern.findall(text)))
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.bytes.__getitem__, memoryview(ids).cast("I")))
-
     def edited(self, text: str) -> Edited:
         return Edited(self, text)
 
@@ -107,6 +110,24 @@ def encoder(rank_file: bytes, pattern: str) -> ByteBPE:
     return ByteBPE(rank_file, pattern)
 
 
+@lru_cache(maxsize=2)
+def token_array(rank_file: bytes) -> pa.Array:
+    """The bytes of token i at place i, null where no token has that id."""
+    tokens = vocabulary(rank_file)
+    return pa.array(map(tokens.get, range(max(tokens) + 1)), "binary")
+
+
+def joined_tokens(ids: pa.Array, tokens: pa.Array) -> pa.Array:
+    """The bytes that each row's ids stand for; null where the ids are null."""
+    filled = ids.fill_null(b"")
+    found = tokens.take(pa.array(np.frombuffer(b"".join(filled.to_pylist()), "<u4")))
+    if found.null_count:
+        raise ValueError("ids that no token has")
+    ends = np.cumsum(pc.binary_length(filled).to_numpy(), dtype="int64") // 4
+    rows = pa.ListArray.from_arrays(pa.array(np.append(0, ends), "int32"), found)
+    return pc.if_else(ids.is_valid(), pc.binary_join(rows, b""), pa.scalar(None, "binary"))
+
+
 def ranks(path: str | None) -> bytes:
     """The rank file at ``path``, by default byte_bpe_multi_50k.tiktoken in TOKENIZER_DIR."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as f:
@@ -145,15 +166,16 @@ def decode_ids(encoded: DataFrame, ranks_path: str | None = None, ids_col: str =
 
     Null ids give null. Unknown ids are an error.
     """
-    sent = encoded.sparkSession.sparkContext.broadcast((ranks(ranks_path), SPLIT))
+    sent = encoded.sparkSession.sparkContext.broadcast(ranks(ranks_path))
     names = [*encoded.columns, "decoded"]
     schema = StructType([*encoded.schema, StructField("decoded", BinaryType())])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = encoder(*sent.value)
+        tokens = token_array(sent.value)
         for batch in batches:
-            ids = (x.as_py() for x in batch.column(ids_col))
-            texts = pa.array([None if x is None else bpe.decode(x) for x in ids], "binary")
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=names)
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                texts = joined_tokens(part.column(ids_col), tokens)
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], names=names)
 
     return encoded.mapInArrow(decode, schema)

@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 import tiktoken
 from pyspark.sql import functions as F
@@ -114,12 +115,14 @@ def test_token_counts_equal_the_library(spark):
 
 def test_byte_bpe_equals_the_library_and_stays_exact_under_edits(spark):
     bpe = byte_bpe.ByteBPE(byte_bpe.ranks(None))
-    ranks = {token: i for i, token in bpe.bytes.items()}
+    ranks = {token: i for i, token in byte_bpe.vocabulary(byte_bpe.ranks(None)).items()}
     library = tiktoken.Encoding("t", pat_str=byte_bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
     ids = lambda text: np.array(library.encode_ordinary(text), dtype="<u4").tobytes()
     got = byte_bpe.decode_ids(byte_bpe.encode_texts(docs(spark, [*TEXTS, None]))).orderBy("doc_id").collect()
     for text, row in zip([*TEXTS, ""], got):
         assert (bytes(row.ids), bytes(row.decoded)) == (ids(text), text.encode())
+    some = pa.array([ids("one two"), None, b""], "binary")
+    assert byte_bpe.joined_tokens(some, byte_bpe.token_array(byte_bpe.ranks(None))).to_pylist() == [b"one two", None, b""]
     rng, text, edited = random.Random(1), "Hello wor", bpe.edited("Hello wor")
     for _ in range(300):
         i = rng.randint(0, len(text))
