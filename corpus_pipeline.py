@@ -60,7 +60,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``ids`` (little-endian 32-bit) of every document."""
-    return byte_bpe.encode_texts(docs).select(
+    return byte_bpe.encode_texts(docs, kept_pieces=200_000).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids"
     )
 

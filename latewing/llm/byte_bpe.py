@@ -36,11 +36,11 @@ def vocabulary(rank_file: bytes) -> dict[int, bytes]:
 class ByteBPE:
     """Encodes each match of a split pattern alone, by the last token of every byte prefix."""
 
-    def __init__(self, rank_file: bytes, pattern: str = SPLIT):
+    def __init__(self, rank_file: bytes, pattern: str = SPLIT, kept_pieces: int = 500_000):
         self.ids = {token.decode("latin-1"): i for i, token in vocabulary(rank_file).items()}
         self.bpe = PrefixBPE(self.ids)
         self.pattern = regex.compile(pattern)
-        self.packed = Memo(self._packed, 500_000)
+        self.packed = Memo(self._packed, kept_pieces)
 
     def _packed(self, piece: str) -> bytes:
         return self.pack(self.bpe.last_tokens(symbols(piece)))
@@ -105,9 +105,9 @@ class Edited:
 
 
 @lru_cache(maxsize=2)
-def encoder(rank_file: bytes, pattern: str) -> ByteBPE:
+def encoder(rank_file: bytes, pattern: str, kept_pieces: int) -> ByteBPE:
     """One encoder for all tasks of a worker process."""
-    return ByteBPE(rank_file, pattern)
+    return ByteBPE(rank_file, pattern, kept_pieces)
 
 
 @lru_cache(maxsize=2)
@@ -140,14 +140,16 @@ def encode_texts(
     pattern: str = SPLIT,
     id_col: str = "doc_id",
     text_col: str = "text",
+    kept_pieces: int = 500_000,
 ) -> DataFrame:
     """``id_col`` and ``ids`` for every row: the whole text's token ids.
 
     ``ids`` is binary, little-endian unsigned 32-bit integers. Special tokens are
     neither added nor recognised. A null text counts as empty and gives no ids; other
-    columns are ignored.
+    columns are ignored. Each worker keeps up to ``kept_pieces`` encoded pieces for
+    reuse: fewer take less memory and more time, and give the same ids.
     """
-    sent = docs.sparkSession.sparkContext.broadcast((ranks(ranks_path), pattern))
+    sent = docs.sparkSession.sparkContext.broadcast((ranks(ranks_path), pattern, kept_pieces))
     rows = docs.select(F.col(id_col), F.coalesce(text_col, F.lit("")).alias("_text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
