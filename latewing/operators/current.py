@@ -56,20 +56,20 @@ def _reduce(feed: DataFrame, key: str, stamp: str, keep: list[str] | None = None
     )
 
 
-def latest_versions(
+def resolve_versions(
     feed: DataFrame, key: str, stamp: str, columns: list[str] | None = None
 ) -> DataFrame:
-    """One current row per key, conflicts left out.
+    """One row per key with its greatest stamp, and whether the key is in ``conflict``.
 
     ``columns`` limits the output to the key, those columns and the stamp (in the
     feed's order), which keeps the shuffle narrow; conflicts are still judged on
-    whole rows. By default every column is kept, in the feed's order.
+    whole rows. By default every column is kept, in the feed's order. For a key in
+    conflict, the row is one of those that carry the stamp.
     """
     wanted = feed.columns if columns is None else [
         c for c in feed.columns if c in set(columns) | {key, stamp}
     ]
     reduced = _reduce(feed, key, stamp, [c for c in wanted if c not in (key, stamp)])
-    clean = reduced.where(F.col("_hi.d") == F.col("_lo.d"))
     out = []
     for c in wanted:
         if c == key:
@@ -78,21 +78,19 @@ def latest_versions(
             out.append(F.col("_hi.s").alias(stamp))
         else:
             out.append(F.col(f"_hi.r.{c}").alias(c))
-    return clean.select(*out)
+    return reduced.select(*out, (F.col("_hi.d") != F.col("_lo.d")).alias("conflict"))
 
 
-def conflicting_keys(feed: DataFrame, key: str, stamp: str) -> DataFrame:
-    """Keys whose greatest stamp carries two or more distinct rows, with that stamp."""
-    reduced = _reduce(feed, key, stamp, [])
-    return reduced.where(F.col("_hi.d") != F.col("_lo.d")).select(
-        key, F.col("_hi.s").alias(stamp)
-    )
+def latest_versions(
+    feed: DataFrame, key: str, stamp: str, columns: list[str] | None = None
+) -> DataFrame:
+    """One current row per key, conflicts left out; ``columns`` as in ``resolve_versions``."""
+    return resolve_versions(feed, key, stamp, columns).where("not conflict").drop("conflict")
 
 
-def conflicting_rows(feed: DataFrame, key: str, stamp: str) -> DataFrame:
-    """The distinct rows of conflicting keys that carry the key's greatest stamp."""
-    keys = conflicting_keys(feed, key, stamp)
-    return feed.join(keys, [key, stamp], "left_semi").select(*feed.columns).dropDuplicates()
+def conflicting_rows(feed: DataFrame, conflicts: DataFrame, key: str, stamp: str) -> DataFrame:
+    """The distinct rows of ``feed`` that carry a key and stamp of ``conflicts``."""
+    return feed.join(conflicts, [key, stamp], "left_semi").select(*feed.columns).dropDuplicates()
 
 
 def delivery_report(feed: DataFrame, key: str, stamp: str) -> DataFrame:

@@ -60,11 +60,19 @@ def stored_legs(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
 
 
 def current_flight_legs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Upsert the feed into one current row per leg; conflicting deliveries go to a side table."""
+    """Upsert the feed into one current row per leg; conflicting deliveries go to a side table.
+
+    The feed is reduced once. The keys in conflict, which are few, are saved apart, so
+    that finding their deliveries is a filter on the feed and not a second reduction.
+    """
     out = run_dir(spark, "current_flight_legs")
     rows = feed(spark, base_dir)
-    save_table(flights.conflicting_deliveries(rows), f"{out}/conflicts")
-    return reported_times(save_table(flights.current_legs(rows), f"{out}/current"))
+    resolved = save_table(current.resolve_versions(rows, flights.KEY, flights.STAMP), f"{out}/resolved")
+    keys = save_table(
+        resolved.where("conflict").select(flights.KEY, flights.STAMP), f"{out}/conflicting_keys"
+    )
+    save_table(current.conflicting_rows(rows, keys, flights.KEY, flights.STAMP), f"{out}/conflicts")
+    return reported_times(resolved.where("not conflict").drop("conflict"))
 
 
 def incremental_leg_merge(
