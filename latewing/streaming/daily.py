@@ -1,28 +1,26 @@
 """Event-time daily outcome counts per group from a feed stream, with a lateness limit.
 
-A delivery is *too late* when it is loaded more than ``max_days`` after its
-event date began; such rows are counted and take no further part. The other rows
-are merged per key into top rows, as in ``latewing.streaming.feed``. Once the
-newest load stamp seen has passed a date's lateness limit, no on-time delivery
-can arrive for that date any more (the feed arrives in load order), so the date's
-keys are settled: their current rows are added to a small table of closed counts
-and their state is discarded. The open state therefore holds only the last
-``max_days`` or so of dates, whatever the length of the stream.
+A delivery is *too late* when it is loaded more than ``max_days`` after its event date
+began; such rows are counted and take no further part. The other rows are merged per key
+into top rows, as in ``latewing.streaming.feed``.
 
-Tables per version: ``state`` (open top rows with ``_n``), ``closed`` (counts of
-settled dates), ``groups`` (every (date, group) seen, with its too-late rows) and
-``clock`` (the newest load stamp seen).
+A later row can move a key to another date or group whatever the age of its date, so every
+key keeps a record. The record is narrow: the load stamp, the date, the group, the outcome
+and a digest of the whole row, which tells a copy from a conflict. The result is therefore
+the same for any order of the rows and any grouping into batches.
+
+Tables per version: ``state`` (the records, with ``_n``) and ``groups`` (every (date, group)
+seen, with its number of too-late rows).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from latewing.functions.columns import is_negative, is_positive, ratio
-from latewing.operators.current import top_rows
-from latewing.streaming.feed import STATE, FeedMerge
+from latewing.operators.current import row_digest
+from latewing.streaming.feed import FeedMerge
 
 
 def limit_passed(date: str, stamp: Column, max_days: int) -> Column:
@@ -35,79 +33,43 @@ class DailyGroupCounts(FeedMerge):
     """``foreachBatch`` handler for late-limited daily counts per (date, group)."""
 
     def __init__(self, spark, root, key, stamp, columns, date, group, label, max_days=7):
-        super().__init__(spark, root, key, stamp, columns)
+        super().__init__(spark, root, key, stamp, [key, stamp, date, group, label, "_row"])
+        self.row_columns = columns
         self.date = date
         self.group = group
         self.label = label
-        self.max_days = max_days
-
-    def _counts(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(self.date, self.group).agg(
-            F.count_if(is_positive(self.label)).alias("n_pos"),
-            F.count_if(is_negative(self.label)).alias("n_neg"),
-        )
+        self.too_late = limit_passed(date, F.col(stamp), max_days)
 
-    @staticmethod
-    def _sum(df: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
-        return df.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in cols])
+    def admit(self, batch: DataFrame) -> DataFrame:
+        return batch.where(~self.too_late).withColumn("_row", row_digest(batch, self.row_columns))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        t = self.tables
-        prev = t.latest(before=batch_id)
-        rows = batch.select(*self.columns).withColumn(
-            "_late", limit_passed(self.date, F.col(self.stamp), self.max_days)
-        )
+        prev = self.tables.latest(before=batch_id)
         keys = [self.date, self.group]
-
-        groups = rows.groupBy(*keys).agg(F.count_if("_late").alias("n_too_late"))
-        clock = rows.agg(F.max(F.col(self.stamp).cast("timestamp_ntz")).alias("clock"))
-        merged = rows.where(~F.col("_late")).drop("_late")
+        groups = batch.groupBy(*keys).agg(F.count_if(self.too_late).alias("n_too_late"))
         if prev is not None:
-            groups = self._sum(t.read("groups", prev).unionByName(groups), keys, ["n_too_late"])
-            clock = t.read("clock", prev).unionByName(clock).agg(F.max("clock").alias("clock"))
-            merged = t.read(STATE, prev).drop("_n").unionByName(merged)
-        groups = t.write("groups", groups, batch_id)
-        clock = t.write("clock", clock, batch_id)
-
-        now = clock.first()["clock"]
-        top = top_rows(merged, self.key, self.stamp)
-        top = top.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(self.key)))
-        settled = F.lit(False) if now is None else limit_passed(self.date, F.lit(now), self.max_days)
-        top = top.withColumn("_settled", settled)
-        staged = t.write("staged", top, batch_id)
-
-        closed = self._counts(staged.where(F.col("_settled") & (F.col("_n") == 1)))
-        if prev is not None:
-            closed = self._sum(t.read("closed", prev).unionByName(closed), keys, ["n_pos", "n_neg"])
-        t.write("closed", closed, batch_id)
-        t.write(STATE, staged.where(~F.col("_settled")).drop("_settled"), batch_id)
-        t.commit(batch_id)
+            both = self.tables.read("groups", prev).unionByName(groups)
+            groups = both.groupBy(*keys).agg(F.sum("n_too_late").alias("n_too_late"))
+        self.tables.write("groups", groups, batch_id)
+        super().__call__(batch, batch_id)
 
     def result(self) -> DataFrame | None:
-        """(date, group, n_pos, n_neg, rate, n_too_late) over closed and open dates."""
-        v = self.tables.latest()
-        if v is None:
+        """(date, group, n_pos, n_neg, rate, n_too_late) for every date and group seen."""
+        version = self.tables.latest()
+        if version is None:
             return None
-        t = self.tables
-        keys = [self.date, self.group]
-        open_counts = self._counts(t.read(STATE, v).where(F.col("_n") == 1))
-        counts = self._sum(t.read("closed", v).unionByName(open_counts), keys, ["n_pos", "n_neg"])
-        groups = t.read("groups", v)
-        cond = (groups[self.date] == counts[self.date]) & groups[self.group].eqNullSafe(
-            counts[self.group]
-        )
-        joined = groups.join(counts, cond, "left").select(
-            groups[self.date],
-            groups[self.group],
-            F.coalesce(counts["n_pos"], F.lit(0)).cast("bigint").alias("n_pos"),
-            F.coalesce(counts["n_neg"], F.lit(0)).cast("bigint").alias("n_neg"),
-            groups["n_too_late"].cast("bigint").alias("n_too_late"),
+        counts = self.current(version).groupBy(
+            F.col(self.date).alias("_date"), F.col(self.group).alias("_group")
+        ).agg(
+            F.count_if(is_positive(self.label)).alias("_pos"),
+            F.count_if(is_negative(self.label)).alias("_neg"),
         )
-        return joined.select(
-            self.date,
-            self.group,
-            "n_pos",
-            "n_neg",
-            ratio("n_pos", F.col("n_pos") + F.col("n_neg")).alias("rate"),
-            "n_too_late",
+        same = F.col(self.date).eqNullSafe(F.col("_date")) & F.col(self.group).eqNullSafe(F.col("_group"))
+        return (
+            self.tables.read("groups", version)
+            .join(counts, same, "left")
+            .withColumn("n_pos", F.coalesce("_pos", F.lit(0)).cast("bigint"))
+            .withColumn("n_neg", F.coalesce("_neg", F.lit(0)).cast("bigint"))
+            .withColumn("rate", ratio("n_pos", F.col("n_pos") + F.col("n_neg")))
+            .select(self.date, self.group, "n_pos", "n_neg", "rate", "n_too_late")
         )
