@@ -21,6 +21,9 @@ from latewing.llm.components import connected_components
 
 #: Vectors of a list that are compared at once with as many others.
 BLOCK_ROWS = 2048
+#: No two pivots have a higher cosine. Else a large group of near copies would hold many
+#: pivots that are about equally near to all its members, which then name different ones.
+PIVOT_COSINE = 0.7
 
 
 def finite(vector: str) -> F.Column:
@@ -47,6 +50,16 @@ def unit_rows(m: np.ndarray) -> np.ndarray:
     return m / np.sqrt((m * m).sum(axis=1, keepdims=True))
 
 
+def spread_out(unit: np.ndarray, number: int) -> np.ndarray:
+    """The first ``number`` rows whose cosine with all chosen before is at most PIVOT_COSINE."""
+    chosen, free = [], np.ones(len(unit), dtype=bool)
+    while free.any() and len(chosen) < number:
+        chosen.append(int(free.argmax()))
+        free &= unit @ unit[chosen[-1]] <= PIVOT_COSINE
+        free[chosen[-1]] = False
+    return unit[chosen]
+
+
 def link_near_vectors(
     vectors: DataFrame,
     id_col: str = "vec_id",
@@ -65,10 +78,11 @@ def link_near_vectors(
     link with nothing. Shorter vectors count as ending in zeros. Other columns are
     ignored.
 
-    Equal vectors are compared once and counted with their number. The index has
-    2 * sqrt(vectors) pivots, drawn from the data, so lists grow with the square
-    root of the table. Of pairs at the threshold itself, over 99 % share
-    ``min_shared`` of their ``nearest`` pivots.
+    Equal vectors are compared once and counted with their number. The index has up to
+    2 * sqrt(vectors) pivots, drawn from the data so that no two are close to each
+    other. Lists of evenly spread vectors grow with the square root of the table; the
+    members of a group of near copies name the same pivots and are all compared. A
+    pair that shares fewer than ``min_shared`` of its ``nearest`` pivots is missed.
     """
     spark = vectors.sparkSession
     rows = vectors.select(
@@ -81,25 +95,28 @@ def link_near_vectors(
         usable.groupBy("label", "vec").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "near-vectors"
     )
     n, width = distinct.agg(F.count("*"), F.max(F.size("vec"))).first()
+    number = max(nearest + 1, math.ceil(2 * math.sqrt(n)))
     sample = (
         distinct.orderBy(F.xxhash64("id", F.lit("pivot")), "id")
-        .limit(max(nearest + 1, math.ceil(2 * math.sqrt(n))))
+        .limit(4 * number)
         .select("vec")
         .toArrow()
     )
     width = width or 0
-    pivots = spark.sparkContext.broadcast(unit_rows(matrix(sample["vec"], width)) if n else None)
+    drawn = spread_out(unit_rows(matrix(sample["vec"], width)), number) if n else np.zeros((0, 0))
+    pivots = spark.sparkContext.broadcast(drawn)
+    nearest = min(nearest, len(drawn))
+    min_shared = min(min_shared, nearest)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
             near = unit_rows(matrix(batch.column("vec"), width)) @ pivots.value.T
-            k = min(nearest, near.shape[1])
-            top = np.argpartition(-near, k - 1, axis=1)[:, :k]
+            top = np.argpartition(-near, nearest - 1, axis=1)[:, :nearest]
             top = np.take_along_axis(top, np.argsort(-np.take_along_axis(near, top, 1), axis=1), 1)
             order = pa.ListArray.from_arrays(
-                np.arange(0, top.size + 1, k, dtype=np.int32), top.ravel().astype(np.int32)
+                np.arange(0, top.size + 1, nearest, dtype=np.int32), top.ravel().astype(np.int32)
             )
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("label", "id", "copies", "vec")), order],
@@ -122,19 +139,24 @@ def link_near_vectors(
         for cell in runs(batches, ["label", "pivot", "cell_a", "cell_b"]):
             ids, copies = cell["id"].to_numpy(), cell["copies"].to_numpy()
             unit = unit_rows(matrix(cell["vec"], width))
-            near = matrix(cell["near"], min(nearest, len(pivots.value))).astype(int)
-            pivot, block = cell["pivot"][0].as_py(), cell["block"].to_numpy()
-            named = np.zeros((len(ids), len(pivots.value)), dtype=np.float32)
-            np.put_along_axis(named, near, 1, axis=1)
+            block = cell["block"].to_numpy()
             own = cell["cell_a"][0].as_py() == cell["cell_b"][0].as_py()
             cut = 0 if own else int(np.searchsorted(block, block[-1]))
             left, right = (slice(None), slice(None)) if own else (slice(0, cut), slice(cut, None))
             if not own and cut == 0:
                 continue
+            used, near = np.unique(matrix(cell["near"], nearest).astype(int), return_inverse=True)
+            pivot = int(np.searchsorted(used, cell["pivot"][0].as_py()))
+            named = np.zeros((len(ids), len(used)), dtype=np.float32)
+            np.put_along_axis(named, near.reshape(-1, nearest), 1, axis=1)
             # A pair that shares several pivots is taken in the list of the smallest.
-            earlier = named[left, :pivot] @ named[right, :pivot].T
-            shared = named[left, pivot:] @ named[right, pivot:].T
-            a, b = np.nonzero((earlier == 0) & (shared >= min_shared))
+            taken = named[left, :pivot] @ named[right, :pivot].T == 0
+            if not taken.any():
+                continue
+            taken &= named[left, pivot:] @ named[right, pivot:].T >= min_shared
+            # The product of matrices may be off in the last digits.
+            taken &= unit[left] @ unit[right].T >= threshold - 1e-9
+            a, b = np.nonzero(taken)
             a, b = (a[a < b], b[a < b]) if own else (a, b + cut)
             close = np.concatenate(
                 [np.einsum("ij,ij->i", unit[a[i : i + 65536]], unit[b[i : i + 65536]]) for i in range(0, len(a), 65536)]

@@ -98,6 +98,18 @@ def test_vectors_match_brute_force(spark):
         assert [(-r.score, r.vec_id) for r in mine] == order
 
 
+def test_vectors_of_a_large_group_of_near_copies_are_linked(spark):
+    rng = np.random.default_rng(4)
+    m = rng.normal(size=(24_000, 64))
+    m /= np.linalg.norm(m, axis=1, keepdims=True)
+    m[:8000] = 0.97 * m[0] + 0.243 * m[:8000]
+    m /= np.linalg.norm(m, axis=1, keepdims=True)
+    near = sum(int((m[i : i + 1000] @ m.T >= 0.93).sum()) for i in range(0, len(m), 1000)) - len(m)
+    table = pa.table({"vec_id": np.arange(len(m)), "embedding": m.tolist(), "label": np.zeros(len(m), dtype=int)})
+    found = vector_dedup.link_near_vectors(spark.createDataFrame(table)).agg(F.sum("n_links")).first()[0]
+    assert 0.98 * near <= found <= near
+
+
 TEXTS = ["", " ", "a  b\t c\n\n", "aaaaaaaaaaa", "▁▁x ▁", "ﬁ é ☃ 漢字 <s>", " " * 99, "ab" * 300 + " ", "it's 123!!! don't"]
 
 
