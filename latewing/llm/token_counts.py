@@ -70,14 +70,18 @@ class TokenCounter:
         return found
 
     def count_and_cut(self, text: str, budget: int) -> tuple[int, int]:
-        """The count, and the length of the longest prefix of whole units with at most ``budget`` tokens."""
+        """The count, and the length of the longest prefix with at most ``budget`` tokens."""
         units, counts = self._units(text)
         total = sum(counts)
         if total <= budget:
             return total, len(text)
         fitting = bisect_right(list(accumulate(counts)), budget)
+        left = budget - sum(counts[:fitting])
+        # A longer prefix can have fewer tokens, so the last that fits is looked for from the end.
+        inside = self._prefixes(units[fitting])
+        more = next((i for i in range(len(inside) - 1, 0, -1) if inside[i] <= left), 0)
         # The model puts a space before a text.
-        return total, max(0, sum(map(len, units[:fitting])) - 1)
+        return total, max(0, sum(map(len, units[:fitting])) + more - 1)
 
 
 @lru_cache(maxsize=2)
@@ -102,8 +106,8 @@ def count_tokens(
 
     Tokens are counted over the whole text as the library for the model gives them,
     without begin, end or added special tokens. ``budget_chars`` is the length of the
-    longest prefix, cut before a space or at the end, that has at most ``budget``
-    tokens. A null text counts as empty; other columns are ignored.
+    longest prefix that has at most ``budget`` tokens; it may end inside a word. A null
+    text counts as empty; other columns are ignored.
 
     ``model_path`` is read where the job is started and defaults to
     piece_bpe_32k.model in the folder that TOKENIZER_DIR names.

@@ -119,7 +119,7 @@ def test_token_counts_equal_the_library(spark):
     got = token_counts.count_tokens(docs(spark, [*TEXTS, None]), path, budget=4).orderBy("doc_id").collect()
     for text, row in zip([*TEXTS, ""], got):
         assert (row.n_tokens, row.n_bytes) == (len(library.encode(text)), len(text.encode()))
-        assert len(library.encode(text[: row.budget_chars])) <= 4
+        assert row.budget_chars == max(i for i in range(len(text) + 1) if len(library.encode(text[:i])) <= 4)
     counter = token_counts.TokenCounter(token_counts.model_bytes(path))
     for text in TEXTS:
         assert list(counter.prefix_counts(text)) == [len(library.encode(text[:i])) for i in range(len(text) + 1)]
