@@ -214,3 +214,12 @@ def test_personal_data(spark):
     assert [(s.start, s.end) for s in got[5].certain] == [(0, 19)]
     assert not got[1].spans and not got[2].spans and not got[3].certain
     assert not got[-1].certain and len(got[-1].spans) == 1
+
+
+def test_personal_data_of_a_rare_kind_is_selected(spark):
+    # All numbers are made up for the test.
+    texts = ["order 1234567, " * 250] * 100
+    texts += [f"call +1 (555) 555-{i:04d} now" for i in range(300)] + ["call +1 (555) 555/0199 now"]
+    got = personal_data.find_personal_data(docs(spark, texts)).orderBy("doc_id").collect()
+    assert not got[-1].certain and len(got[-1].spans) == 1
+    assert not any(r.spans for r in got[:100])
