@@ -15,6 +15,7 @@ from latewing.llm import (
     line_dedup,
     mixing,
     ngram_join,
+    passage_dedup,
     personal_data,
     token_counts,
     top_k,
@@ -116,3 +117,10 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(written("certain"), 256).alias("base_sha256"),
         written("spans").alias("spans"),
     )
+
+
+def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages that an earlier document holds too: how many words each loses, and a digest of the rest."""
+    return passage_dedup.drop_repeated_passages(read(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )

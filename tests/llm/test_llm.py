@@ -1,4 +1,5 @@
 """The operators against brute-force versions, on small rows made up for these tests."""
+import hashlib
 import itertools
 import os
 import random
@@ -12,12 +13,15 @@ from pyspark.sql import functions as F
 from latewing.llm import (
     byte_bpe,
     components,
+    conversation_repair,
     language,
     licenses,
     line_dedup,
     mixing,
     ngram_join,
+    passage_dedup,
     personal_data,
+    spelling,
     token_counts,
     top_k,
     vector_dedup,
@@ -223,3 +227,126 @@ def test_personal_data_of_a_rare_kind_is_selected(spark):
     got = personal_data.find_personal_data(docs(spark, texts)).orderBy("doc_id").collect()
     assert not got[-1].certain and len(got[-1].spans) == 1
     assert not any(r.spans for r in got[:100])
+
+
+def cheapest_by_search(rows):
+    """All repairs of (initial, fault) turns, one turn after the other: the least (cost, edits)."""
+    follow = {"": "su", "s": "u", "u": "a", "a": "u"}
+
+    def inserted(states):
+        out = dict(states)
+        for _ in range(3):
+            for role, (cost, edits) in list(out.items()):
+                for new in follow[role].replace("s", ""):
+                    out[new] = min(out.get(new, (10**9,)), (cost + 5, edits + "I"))
+        return out
+
+    states = inserted({"": (0, "")})
+    for initial, fault in rows:
+        after = {}
+        for role, (cost, edits) in states.items():
+            moves = [(role, 2, "D")]
+            if fault not in "bd":
+                moves += [(new, (new != initial) + 5 * (fault == "t"), "K" if new == initial else "R")
+                          for new in follow[role] if new == initial or new != "s"]
+            for new, more, edit in moves:
+                after[new] = min(after.get(new, (10**9,)), (cost + more, edits + edit))
+        states = inserted(after)
+    return min(states[r] for r in ("", "a") if r in states)
+
+
+def test_cheapest_repairs_match_a_search():
+    kinds = [i + f for i in "sua-" for f in "-bdt"]
+    for n in range(4):
+        for codes in itertools.product(kinds, repeat=n):
+            assert conversation_repair.cheapest_edits("".join(codes)) == cheapest_by_search(codes)
+    rng = random.Random(3)
+    for _ in range(200):
+        codes = rng.choices(kinds, weights=[6, 1, 1, 1] * 4, k=rng.randint(4, 200))
+        assert conversation_repair.cheapest_edits("".join(codes)) == cheapest_by_search(codes)
+
+
+def test_conversations_are_repaired(spark):
+    # The chats are made up for the test.
+    chats = {
+        1: [(0, "user", "Hi."), (1, "assistant", "Hello!")],
+        2: [(0, "user", "Hi."), (0, "user", "Hi."), (1, "user", " "), (5, "assistant", "Yes")],
+        3: [(3, None, "Tell me."), (None, "system", "Be kind."), (4, "assistant", "No.")],
+        4: [(0, "assistant", None)],
+        None: [(0, "user", "One."), (1, "user", "Two.")],
+    }
+    rows = [(c, t, r, x, "clash", 7) for c, turns in chats.items() for t, r, x in turns]
+    df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, id string, step int")
+    edits = conversation_repair.repair_conversations(df)
+    got = {r.conv_id: r for r in conversation_repair.summarise_repairs(edits).collect()}
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert [tuple(got[c])[1:] for c in chats] == [
+        (0, 0, 0, 0, 0, 0, "KK", digest("user:Hi.\nassistant:Hello!")),
+        (3, 1, 1, 1, 2, 8, "DDDD", digest("")),
+        (0, 0, 0, 0, 2, 1, "KRK", digest("system:Be kind.\nuser:Tell me.\nassistant:No.")),
+        (0, 1, 0, 0, 0, 2, "D", digest("")),
+        (0, 0, 0, 0, 1, 1, "KR", digest("user:One.\nassistant:Two.")),
+    ]
+    none = conversation_repair.repair_conversations(df.limit(0))
+    assert conversation_repair.summarise_repairs(none).count() == 0 == none.count()
+
+
+def test_a_long_conversation_is_repaired_in_pieces(spark):
+    # The turns are made up for the test.
+    long = spark.range(20_000).selectExpr(
+        "1L as conv_id", "id as turn", "if(id % 2 = 0 or id = 7001, 'user', 'assistant') as role", "concat('Turn ', id, '.') as text"
+    )
+    edits = conversation_repair.repair_conversations(long)
+    assert [tuple(r) for r in edits.where("edit <> 'K'").select("turn", "edit", "role").collect()] == [(7001, "R", "assistant")]
+    assert conversation_repair.summarise_repairs(edits).first().audit == "K" * 7001 + "R" + "K" * 12_998
+
+
+def test_spellings_match_brute_force(spark):
+    rng = random.Random(6)
+    words = {"".join(rng.choices("abé", k=rng.randint(1, 7))) for _ in range(500)} | {"x" * 30_000, "x" * 30_001}
+    n = {w: rng.choice([3, 5, 6, 12, 40]) for w in words}
+
+    def near(a, b):
+        a, b = sorted((a, b), key=len)
+        if len(a) == len(b):
+            return sum(x != y for x, y in zip(a, b)) == 1
+        return len(b) == len(a) + 1 and any(b[:i] + b[i + 1 :] == a for i in range(len(b)))
+
+    links = {w: [v for v in words if abs(len(v) - len(w)) < 2 and near(v, w)] for w in words}
+    best = {w: min(links[w], key=lambda v: (-n[v], v), default=None) for w in words}
+    form = {w: b if b and n[b] >= 2 * n[w] else None for w, b in best.items()}
+
+    def root(w):
+        return root(form[w]) if form[w] else w
+
+    got = spelling.group_spellings(spark.createDataFrame(list(n.items()), "word string, n int")).collect()
+    assert {tuple(r) for r in got} == {(w, form[w], root(w), n[w], len(links[w]), n.get(form[w])) for w in words}
+    assert spelling.group_spellings(spark.createDataFrame([], "word string, n long")).count() == 0
+
+
+def test_words_are_counted(spark):
+    texts = ["Hello, hello ÉTÉ's HELLO", None, "", "x1hello2", "Éclair éclair Éclair Éclair"]
+    got = {tuple(r) for r in spelling.count_words(docs(spark, texts)).collect()}
+    assert got == {("hello", 4), ("Éclair", 3)}
+
+
+def test_repeated_passages_match_brute_force(spark):
+    rng = random.Random(8)
+    passages = [words(rng, rng.choice([12, 13, 14, 60])) for _ in range(8)]
+    texts = [None, "", " \n ", "one two", passages[3], passages[3], "a " * 40, "a " * 30, words(rng, 5000)]
+    for _ in range(60):
+        parts = [rng.choice([words(rng, rng.randint(1, 20)), *passages]) for _ in range(rng.randint(1, 5))]
+        texts.append("\t ".join(parts))
+    seen, expected = set(), []
+    for text in texts:
+        w = (text or "").split()
+        windows = [tuple(w[i : i + 13]) for i in range(len(w) - 12)]
+        gone = {i + k for i, x in enumerate(windows) if x in seen for k in range(13)}
+        seen.update(windows)
+        expected.append((len(w), len(gone), " ".join(x for i, x in enumerate(w) if i not in gone)))
+    found = passage_dedup.drop_repeated_passages(docs(spark, texts))
+    assert found.columns == [*docs(spark, []).columns, "n_words", "n_removed"]
+    assert [(r.n_words, r.n_removed, r.text) for r in found.orderBy("doc_id").collect()] == expected
+    assert passage_dedup.drop_repeated_passages(docs(spark, [])).count() == 0
+    shared = docs(spark, [passages[3]] * 3).withColumn("doc_id", F.when(F.col("doc_id") > 0, 5))
+    assert passage_dedup.drop_repeated_passages(shared).agg(F.sum("n_removed")).first()[0] == 0
