@@ -17,12 +17,25 @@ from pyspark.sql import functions as F
 from latewing.workspace import run_dir, save_table
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+#: Spark's setting to remove the shuffle files of a job when the job is done.
+RELEASE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stored(df: DataFrame, job: str, release: bool = False) -> DataFrame:
     """``df`` written once to the shared folder and read back.
 
-    Unlike a checkpoint, this doesn't compute the last stage twice.
+    Unlike a checkpoint, this doesn't compute the last stage twice. With ``release``, the
+    shuffle files of this job are removed as soon as the table is written, which nothing
+    needs again, instead of when the driver collects its garbage.
     """
-    return save_table(df, run_dir(df.sparkSession, job))
+    conf = df.sparkSession.conf
+    before = conf.get(RELEASE, "false")
+    if release:
+        conf.set(RELEASE, "true")
+    try:
+        return save_table(df, run_dir(df.sparkSession, job))
+    finally:
+        conf.set(RELEASE, before)
 
 
 def into_cells(rows: DataFrame, group: list[str], row_id: str, n_blocks: Column) -> DataFrame:

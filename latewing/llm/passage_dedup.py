@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from latewing.llm.blocks import stored
@@ -95,10 +95,10 @@ def _long_windows(min_words: int) -> Callable:
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(window.view(np.int64)), pa.array((check >> np.uint64(32)).astype(np.uint32).view(np.int32)),
-                    *[batch.column(c).take(pa.array(rows[starts])) for c in ("id", "text_key")],
+                    *[batch.column(c).take(pa.array(rows[starts])) for c in ("id", "variant")],
                     pa.array((starts - first_word).astype(np.int32)),
                 ],
-                names=["hash", "check", "id", "text_key", "start"],
+                names=["hash", "check", "id", "variant", "start"],
             )
 
     return extend
@@ -109,35 +109,50 @@ def _hashed(docs: DataFrame, *more: str) -> DataFrame:
     return docs.select("id", F.transform(words_of("text"), lambda w: F.xxhash64(w)).alias("words"), *more)
 
 
+def digest(text: str) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
 def repeated_windows(docs: DataFrame, min_words: int = 13) -> DataFrame:
-    """Where the windows of ``min_words`` words begin that a document with a smaller id holds too.
+    """Each text once, and where windows of ``min_words`` words begin that a document with a smaller id holds.
 
-    ``docs`` has ``id`` and ``text``. Returns ``id``, ``text_key`` (a hash of the text, which tells
-    rows that share an id apart) and ``starts``, the places of the windows' first words, for
-    texts that have any.
+    ``docs`` has ``id`` and ``text``. Returns ``digest`` (of the text), ``id`` (the smallest that
+    has it) and ``starts``, the places of the windows' first words, or null. Of equal texts only
+    the one with the smallest id is compared with others: the rest hold nothing that it hasn't.
     """
     docs = docs.where("id is not null and text is not null")
     kind = dict(docs.dtypes)["id"]
-    short = stored(_hashed(docs).mapInArrow(_short_windows(min_words), f"hash long, id {kind}"), "passage-windows")
+    # Different texts that share an id are numbered, so that their places aren't mixed up.
+    texts = stored(
+        docs.groupBy(digest("text").alias("digest"))
+        .agg(F.min("id").alias("id"))
+        .withColumn("variant", F.row_number().over(Window.partitionBy("id").orderBy("digest"))),
+        "passages", release=True,
+    )
+    short = stored(_hashed(docs).mapInArrow(_short_windows(min_words), f"hash long, id {kind}"), "passages")
     repeated = short.groupBy("hash").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a <> b")
-    candidates = short.join(repeated.select("hash"), "hash", "left_semi").groupBy(F.col("id").alias("_id")).agg(
+    candidates = short.join(repeated.select("hash"), "hash", "left_semi").groupBy("id").agg(
         F.collect_set("hash").alias("repeated")
     )
+    around = stored(
+        candidates.join(texts, "id").toDF("_id", "repeated", "_digest", "variant"), "passages", release=True
+    )
     # Texts are shuffled here, not their words' hashes, which are larger.
-    around = docs.join(candidates, F.col("id") == F.col("_id")).withColumn("text_key", F.xxhash64("text"))
+    whole = docs.join(around, (F.col("id") == F.col("_id")) & (digest("text") == F.col("_digest")))
     windows = stored(
-        _hashed(around, "repeated", "text_key").mapInArrow(
-            _long_windows(min_words), f"hash long, check int, id {kind}, text_key long, start int"
+        _hashed(whole, "repeated", "variant").mapInArrow(
+            _long_windows(min_words), f"hash long, check int, id {kind}, variant int, start int"
         ),
-        "passage-windows",
+        "passages", release=True,
     )
     first = windows.groupBy("hash", "check").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    return (
+    starts = (
         windows.join(first.where("first <> last").drop("last"), ["hash", "check"])
         .where(F.col("id") > F.col("first"))
-        .groupBy("id", "text_key")
+        .groupBy("id", "variant")
         .agg(F.collect_set("start").alias("starts"))
     )
+    return stored(texts.join(starts, ["id", "variant"], "left").select("digest", "id", "starts"), "passages", release=True)
 
 
 def drop_repeated_passages(
@@ -153,29 +168,30 @@ def drop_repeated_passages(
     """
     own = [c for c in docs.columns if c not in ("n_words", "n_removed")]
     found = repeated_windows(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), min_words)
-    found = found.toDF("_passage_id", "_passage_text", "_passage_starts")
-    same = (F.col(id_col) == F.col("_passage_id")) & (F.xxhash64(text_col) == F.col("_passage_text"))
+    found = found.toDF("_passage_digest", "_passage_id", "_passage_starts")
 
     @F.arrow_udf("text string, n_words long, n_removed long")
-    def without(texts: pa.Array, starts: pa.Array) -> pa.Array:
+    def without(texts: pa.Array, starts: pa.Array, copies: pa.Array) -> pa.Array:
         rows = []
-        for text, places in zip(texts, starts):
-            words = re.findall(WORD, text.as_py() or "")
-            kept = words
-            if places.is_valid:
+        for text, places, copy in zip(texts, starts, copies):
+            words = kept = re.findall(WORD, text.as_py() or "")
+            if copy.as_py():
+                kept = words if len(words) < min_words else []
+            elif copy.is_valid and places.is_valid:
                 places = places.values.to_numpy()
                 edges = np.bincount(places, minlength=len(words) + 1)
                 edges -= np.bincount(places + min_words, minlength=len(words) + 1)
                 kept = [w for w, inside in zip(words, np.cumsum(edges)) if not inside]
             rows.append((" ".join(kept), len(words), len(words) - len(kept)))
-        text, before, removed = zip(*rows) if rows else ((), (), ())
+        columns = zip(*rows) if rows else ((), (), ())
         return pa.StructArray.from_arrays(
-            [pa.array(text, "string"), pa.array(before, "int64"), pa.array(removed, "int64")],
-            names=["text", "n_words", "n_removed"],
+            [pa.array(c, t) for c, t in zip(columns, ("string", "int64", "int64"))], names=["text", "n_words", "n_removed"]
         )
 
-    joined = docs.select(*own).join(found.hint("shuffle_hash"), same, "left")
-    kept = joined.withColumn("_passage_kept", without(F.col(text_col), F.col("_passage_starts")))
+    joined = docs.select(*own).join(found.hint("shuffle_hash"), digest(text_col) == F.col("_passage_digest"), "left")
+    # An earlier row with the same text holds all that this one does.
+    copy = F.col(id_col) > F.col("_passage_id")
+    kept = joined.withColumn("_passage_kept", without(F.col(text_col), F.col("_passage_starts"), copy))
     return kept.select(
         *[F.col("_passage_kept.text").alias(c) if c == text_col else F.col(c) for c in own],
         "_passage_kept.n_words",
