@@ -130,10 +130,10 @@ def repeated_windows(docs: DataFrame, min_words: int = 13) -> DataFrame:
         "passages", release=True,
     )
     short = stored(_hashed(docs).mapInArrow(_short_windows(min_words), f"hash long, id {kind}"), "passages")
-    repeated = short.groupBy("hash").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a <> b")
-    candidates = short.join(repeated.select("hash"), "hash", "left_semi").groupBy("id").agg(
-        F.collect_set("hash").alias("repeated")
-    )
+    # Stored apart, so that Spark can send them to all tasks if they are few, or split a very common one.
+    ends = short.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    repeated = stored(ends.where("first <> last").select("hash"), "passages", release=True)
+    candidates = short.join(repeated, "hash", "left_semi").groupBy("id").agg(F.collect_set("hash").alias("repeated"))
     around = stored(
         candidates.join(texts, "id").toDF("_id", "repeated", "_digest", "variant"), "passages", release=True
     )
@@ -145,9 +145,10 @@ def repeated_windows(docs: DataFrame, min_words: int = 13) -> DataFrame:
         ),
         "passages", release=True,
     )
-    first = windows.groupBy("hash", "check").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    ends = windows.groupBy("hash", "check").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    first = stored(ends.where("first <> last").drop("last"), "passages", release=True)
     starts = (
-        windows.join(first.where("first <> last").drop("last"), ["hash", "check"])
+        windows.join(first, ["hash", "check"])
         .where(F.col("id") > F.col("first"))
         .groupBy("id", "variant")
         .agg(F.collect_set("start").alias("starts"))
