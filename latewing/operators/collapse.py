@@ -24,7 +24,7 @@ for the rates of all stages, and one pass that attaches those rates to each row
 to count the supports of every stage at once. Applying a map is one more pass of
 broadcast joins against the (size-checked) map. New rows can be mapped with
 ``unmatched='other'``, which sends unseen and dropped levels to the bucket and
-removes no row.
+removes no row. ``latewing.operators.stages`` wraps both steps for ML pipelines.
 """
 
 from __future__ import annotations
@@ -150,12 +150,15 @@ def apply_level_map(
     level_map: DataFrame,
     stages: Sequence[Stage],
     unmatched: str = "drop",
+    keep_null: bool = True,
 ) -> DataFrame:
     """Add each stage's output column to ``rows`` by its fitted outcome.
 
     ``unmatched='drop'`` removes rows whose level was dropped or is missing from
     the map, as fitting does. ``unmatched='other'`` keeps every row and maps such
-    levels, and every null, to the bucket: new rows never carry a null category.
+    levels to the bucket. Null stays null where its stage kept it, unless
+    ``keep_null`` is false: then it goes to the bucket, so that a model that learned
+    from rows without nulls meets none.
     """
     if unmatched not in ("drop", "other"):
         raise ValueError("unmatched must be 'drop' or 'other'")
@@ -166,7 +169,7 @@ def apply_level_map(
         if unmatched == "drop":
             out = out.where(F.col(f"_o{i}").isNotNull() & (F.col(f"_o{i}") != "dropped"))
         keep = F.col(f"_o{i}") == "kept"
-        if unmatched == "other":
+        if not keep_null:
             keep = keep & F.col(f"_v{i}").isNotNull()
         out = out.withColumn(
             s.output, F.when(keep, F.col(f"_v{i}")).otherwise(F.lit(BUCKET))

@@ -88,6 +88,25 @@ def latest_versions(
     return resolve_versions(feed, key, stamp, columns).where("not conflict").drop("conflict")
 
 
+def versions(feed: DataFrame, key: str, stamp: str, columns: list[str]) -> DataFrame:
+    """Every row that was a key's current one at some time: key, ``columns``, stamp and ``until``.
+
+    ``until`` is the stamp of the key's next delivery, null for the last. A stamp that carries
+    two different rows ends the version before it, but leaves the key without a current row.
+    The feed is shuffled once, by key.
+    """
+    rest = [c for c in feed.columns if c not in (key, stamp)]
+    narrow = feed.select(key, stamp, row_digest(feed, rest).alias("_d"), F.struct(*columns).alias("_r"))
+    return (
+        narrow.repartition(key)
+        .groupBy(key, stamp)
+        .agg(F.max(F.struct("_d", "_r")).alias("_hi"), F.min("_d").alias("_lo"))
+        .withColumn("until", F.lead(stamp).over(Window.partitionBy(key).orderBy(stamp)))
+        .where("_hi._d = _lo")
+        .select(key, "_hi._r.*", stamp, "until")
+    )
+
+
 def conflicting_rows(feed: DataFrame, conflicts: DataFrame, key: str, stamp: str) -> DataFrame:
     """The distinct rows of ``feed`` that carry a key and stamp of ``conflicts``."""
     return feed.join(conflicts, [key, stamp], "left_semi").select(*feed.columns).dropDuplicates()

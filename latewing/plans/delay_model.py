@@ -186,7 +186,7 @@ def score(
     levels sent to the bucket, so no leg is removed for its categories. Legs
     missing a numeric feature cannot be scored and are returned as rejects.
     """
-    collapsed = flights.collapse(legs, run.level_map, unmatched="other")
+    collapsed = flights.collapse(legs, run.level_map, unmatched="other", keep_null=False)
     rows = collapsed.select(
         id_col,
         F.col("day_of_month").cast("int"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latewing.functions.columns import time_block
+from latewing.functions.columns import clock_time_valid, time_block
 from latewing.operators.collapse import Stage, apply_level_map, fit_level_map
 from latewing.operators.current import latest_versions
 from latewing.operators.prepare import any_null, first_failure
@@ -107,6 +107,17 @@ def current_legs(feed: DataFrame, columns: list[str] | None = None) -> DataFrame
     return latest_versions(feed, KEY, STAMP, columns)
 
 
+def left_after_midnight():
+    """Whether a leg left on the day after its flight date: late, and at an earlier clock time than scheduled."""
+    scheduled = F.left("dep_time_blk", F.lit(4)).try_cast("int")
+    return F.coalesce((F.col("dep_del15") == 1) & (F.col("dep_time") < scheduled), F.lit(False))
+
+
+def departed(legs: DataFrame) -> DataFrame:
+    """Legs that weren't cancelled and have a possible departure time."""
+    return legs.where(~F.col("cancelled").eqNullSafe(1) & clock_time_valid("dep_time"))
+
+
 def fit_collapses(legs: DataFrame, stages=STAGES, rate_source: DataFrame | None = None) -> DataFrame:
     """The level map of the collapse chain over ``legs``."""
     cols = [LABEL] + [s.column for s in stages]
@@ -114,9 +125,11 @@ def fit_collapses(legs: DataFrame, stages=STAGES, rate_source: DataFrame | None
     return fit_level_map(legs.select(*cols), stages, LABEL, src)
 
 
-def collapse(legs: DataFrame, level_map: DataFrame, stages=STAGES, unmatched: str = "drop") -> DataFrame:
+def collapse(
+    legs: DataFrame, level_map: DataFrame, stages=STAGES, unmatched: str = "drop", keep_null: bool = True
+) -> DataFrame:
     """``legs`` with the collapsed columns added by a fitted level map."""
-    return apply_level_map(legs, level_map, stages, unmatched)
+    return apply_level_map(legs, level_map, stages, unmatched, keep_null)
 
 
 # Cleaning checks in order; a row's reason is the first that fails.
@@ -132,15 +145,27 @@ REQUIRED = [
 ]
 
 
-def clean_checks():
+def clean_checks(required=REQUIRED):
     return [
         ("no_arrival_time", F.col("arr_time").isNull()),
         ("cancelled", F.col("cancelled").isNull() | (F.col("cancelled") != 0)),
         ("unlabelled", ~F.coalesce(F.col(LABEL).isin(0, 1), F.lit(False))),
-        ("missing_value", any_null(REQUIRED)),
+        ("missing_value", any_null(required)),
     ]
 
 
+def with_model_columns(legs: DataFrame) -> DataFrame:
+    """``legs`` with the model's columns that don't come from a collapse, beside their own."""
+    return legs.select(
+        "*",
+        F.col(LABEL).cast("int").alias("label"),
+        F.col("op_unique_carrier").alias("carrier"),
+        F.col("dep_del15").cast("string").alias("departure_delay"),
+        F.col("dep_time_blk").alias("departure_time_block"),
+        time_block("arr_time").alias("arrival_time_block"),
+    )
+
+
 def clean_reason(collapsed: DataFrame) -> DataFrame:
     """Collapsed legs with ``reason``: the first failed cleaning check, null when kept."""
     return collapsed.withColumn("reason", first_failure(clean_checks()))

@@ -601,13 +601,13 @@ kept AS (
     WHERE r.p > 0 AND r.q > 0 AND ({_RATE} > 0.2 OR {_RATE} < 0.1)
 )
 SELECT t.leg_id,
-       CASE WHEN t.tail_num IN (SELECT v FROM kept WHERE col = 'tail_num')
+       CASE WHEN EXISTS (SELECT 1 FROM kept WHERE col = 'tail_num' AND v IS NOT DISTINCT FROM t.tail_num)
             THEN t.tail_num ELSE 'others' END AS tail_number,
-       CASE WHEN t.op_carrier_fl_num IN (SELECT v FROM kept WHERE col = 'op_carrier_fl_num')
+       CASE WHEN EXISTS (SELECT 1 FROM kept WHERE col = 'op_carrier_fl_num' AND v IS NOT DISTINCT FROM t.op_carrier_fl_num)
             THEN t.op_carrier_fl_num ELSE 'others' END AS flight_number,
-       CASE WHEN t.origin IN (SELECT v FROM kept WHERE col = 'origin')
+       CASE WHEN EXISTS (SELECT 1 FROM kept WHERE col = 'origin' AND v IS NOT DISTINCT FROM t.origin)
             THEN t.origin ELSE 'others' END AS origin_airport,
-       CASE WHEN t.dest IN (SELECT v FROM kept WHERE col = 'dest')
+       CASE WHEN EXISTS (SELECT 1 FROM kept WHERE col = 'dest' AND v IS NOT DISTINCT FROM t.dest)
             THEN t.dest ELSE 'others' END AS destination_airport
 FROM test t"""
 )
@@ -738,3 +738,183 @@ SELECT g.fl_date, g.op_unique_carrier,
 FROM groups g LEFT JOIN counts c
   ON g.fl_date = c.fl_date AND g.op_unique_carrier IS NOT DISTINCT FROM c.op_unique_carrier
 """
+
+
+# ---------------------------------------------------------------- what was known when, and what followed
+
+
+def _current_of(table: str, name: str) -> str:
+    """The current legs of ``table`` as common table expressions ``<name>_top`` and ``name``."""
+    return f"""{name}_top AS (
+    SELECT DISTINCT * FROM {table} QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY leg_id)
+),
+{name} AS (SELECT * FROM {name}_top QUALIFY count(*) OVER (PARTITION BY leg_id) = 1)"""
+
+
+def _history_join(column: str, name: str) -> str:
+    return f"""LEFT JOIN (
+    SELECT d, {column} AS v, count(*) AS n, avg(arr_del15) AS rate FROM known GROUP BY ALL
+) {name} ON {name}.d = c.fl_date AND {name}.v IS NOT DISTINCT FROM c.{column}"""
+
+
+_HISTORY = {"tail": "tail_num", "flight_number": "op_carrier_fl_num", "origin": "origin", "dest": "dest"}
+
+# Every day's own reduction of all rows loaded before it.
+LEG_HISTORY_FEATURES = (
+    CURRENT_LEGS_CTE
+    + """,
+both_months AS (SELECT * FROM flight_legs UNION ALL BY NAME SELECT * FROM prior_legs),
+loaded AS (
+    SELECT DISTINCT d, b.* FROM (SELECT DISTINCT fl_date AS d FROM flight_legs) JOIN both_months b ON b.loaded_at < d
+),
+newest AS (SELECT * FROM loaded QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY d, leg_id)),
+settled AS (SELECT * FROM newest QUALIFY count(*) OVER (PARTITION BY d, leg_id) = 1),
+known AS (SELECT * FROM settled WHERE fl_date < d AND arr_del15 IN (0, 1))
+SELECT c.leg_id, """
+    + ", ".join(f"coalesce({n}_h.n, 0) AS {n}_n, {n}_h.rate AS {n}_rate" for n in _HISTORY)
+    + "\nFROM cur c\n"
+    + "\n".join(_history_join(column, f"{n}_h") for n, column in _HISTORY.items())
+)
+
+DAILY_RATES_AS_REPORTED = """
+WITH grid AS (
+    SELECT fl_date, CAST(unnest(generate_series(fl_date, last, INTERVAL 1 DAY)) AS DATE) AS as_of
+    FROM (SELECT DISTINCT fl_date FROM flight_legs),
+         (SELECT CAST(max(loaded_at) AS DATE) AS last FROM flight_legs)
+),
+loaded AS (
+    SELECT DISTINCT as_of, f.* FROM (SELECT DISTINCT as_of FROM grid) g
+    JOIN flight_legs f ON CAST(f.loaded_at AS DATE) <= as_of
+),
+newest AS (SELECT * FROM loaded QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY as_of, leg_id)),
+settled_legs AS (SELECT * FROM newest QUALIFY count(*) OVER (PARTITION BY as_of, leg_id) = 1),
+counts AS (
+    SELECT g.fl_date, g.as_of, count(s.leg_id) AS n_legs, count(*) FILTER (WHERE s.arr_del15 = 1) AS n_pos,
+           count(*) FILTER (WHERE s.arr_del15 = 0) AS n_neg
+    FROM grid g LEFT JOIN settled_legs s USING (fl_date, as_of) GROUP BY ALL
+)
+SELECT *, n_pos / nullif(n_pos + n_neg, 0) AS rate,
+       NOT EXISTS (
+           SELECT 1 FROM counts l WHERE l.fl_date = c.fl_date AND l.as_of > c.as_of
+           AND (l.n_pos, l.n_neg) <> (c.n_pos, c.n_neg)
+       ) AS settled
+FROM counts c"""
+
+LATE_RATE_CHANGE_BREAKDOWN = (
+    "WITH "
+    + _current_of("prior_legs", "old")
+    + ",\n"
+    + _current_of("flight_legs", "new")
+    + ",\nlong AS (\n"
+    + "\n    UNION ALL\n".join(
+        f"    SELECT '{c}' AS attribute, CAST({c} AS VARCHAR) AS level, arr_del15 AS y, {month} AS month"
+        f" FROM {table} WHERE arr_del15 IN (0, 1)"
+        for c in PROFILED
+        for month, table in ((0, "old"), (1, "new"))
+    )
+    + """
+),
+counts AS (
+    SELECT attribute, level, count(*) FILTER (WHERE month = 0) AS n_before,
+           count(*) FILTER (WHERE month = 0 AND y = 1) AS late_before,
+           count(*) FILTER (WHERE month = 1) AS n_now, count(*) FILTER (WHERE month = 1 AND y = 1) AS late_now
+    FROM long GROUP BY attribute, level
+),
+parts AS (
+    SELECT *, coalesce(late_before / nullif(n_before, 0), late_now / n_now) AS r0,
+           coalesce(late_now / nullif(n_now, 0), late_before / n_before) AS r1,
+           n_before / (SELECT count(*) FROM old WHERE arr_del15 IN (0, 1)) AS s0,
+           n_now / (SELECT count(*) FROM new WHERE arr_del15 IN (0, 1)) AS s1,
+           ((SELECT avg(arr_del15) FROM old WHERE arr_del15 IN (0, 1))
+            + (SELECT avg(arr_del15) FROM new WHERE arr_del15 IN (0, 1))) / 2 AS overall
+    FROM counts
+)
+SELECT attribute, level, n_before, late_before, n_now, late_now,
+       (s1 - s0) * ((r0 + r1) / 2 - overall) AS mix_effect, (r1 - r0) * (s0 + s1) / 2 AS rate_effect
+FROM parts"""
+)
+
+# A late leg with an earlier clock time than scheduled left on the next day.
+_DEPARTED = (
+    CURRENT_LEGS_CTE
+    + """,
+gone AS (
+    SELECT *, coalesce(dep_del15 = 1 AND dep_time < TRY_CAST(left(dep_time_blk, 4) AS INT), false) AS next_day,
+           fl_date + to_minutes(CAST(dep_time // 100 * 60 + dep_time % 100 AS BIGINT)) + to_days(CAST(next_day AS INT)) AS left_at
+    FROM cur WHERE cancelled IS DISTINCT FROM 1 AND dep_time BETWEEN 1 AND 2400 AND dep_time % 100 < 60
+)"""
+)
+
+TAIL_ROTATION_DELAY_PROPAGATION = (
+    _DEPARTED
+    + """,
+named AS (SELECT *, tail_num AS variant, """
+    + _TRIM_UPPER
+    + """ AS aircraft FROM gone),
+pairs AS (
+    SELECT aircraft, fl_date, arr_del15, lead(dep_del15) OVER (
+        PARTITION BY aircraft, fl_date ORDER BY next_day, dep_time, leg_id) AS next_late
+    FROM named WHERE aircraft <> ''
+),
+counts AS (
+    SELECT aircraft, fl_date, count(*) AS n_legs,
+           count(*) FILTER (WHERE arr_del15 = 1 AND next_late IN (0, 1)) AS n_late_arrivals,
+           count(*) FILTER (WHERE arr_del15 = 1 AND next_late = 1) AS n_followed_late
+    FROM pairs GROUP BY aircraft, fl_date
+)
+SELECT *, CASE WHEN n_late_arrivals > 0 THEN n_followed_late > 0 END AS propagated FROM counts"""
+)
+
+# Of two days' clock times, the arrival is the one that lies in the day from two hours before departure.
+ORIGIN_RECENT_ARRIVALS = (
+    _DEPARTED
+    + """,
+landed AS (
+    SELECT leg_id, dest, arr_del15, landed_at FROM (
+        SELECT leg_id, dest, arr_del15, left_at, unnest([
+            CAST(fl_date + to_days(k) + to_minutes(CAST(arr_time // 100 * 60 + arr_time % 100 AS BIGINT)) AS TIMESTAMP)
+            for k in [-2, -1, 0, 1, 2]
+        ]) AS landed_at
+        FROM gone WHERE arr_time BETWEEN 1 AND 2400 AND arr_time % 100 < 60
+    ) WHERE landed_at >= left_at - INTERVAL 2 HOUR AND landed_at < left_at + INTERVAL 22 HOUR
+)
+SELECT g.leg_id, count(l.leg_id) AS n_arrivals, count(*) FILTER (WHERE l.arr_del15 = 1) AS n_late,
+       n_late / nullif(n_arrivals, 0) AS late_share
+FROM gone g LEFT JOIN landed l
+  ON l.dest = g.origin AND l.leg_id <> g.leg_id AND l.landed_at >= g.left_at - INTERVAL 2 HOUR AND l.landed_at < g.left_at
+GROUP BY g.leg_id"""
+)
+
+ASSOCIATED = [
+    "day_of_month", "day_of_week", "op_unique_carrier", "op_carrier_airline_id", "op_carrier", "tail_num",
+    "op_carrier_fl_num", "origin_airport_id", "origin_airport_seq_id", "origin", "dest_airport_id",
+    "dest_airport_seq_id", "dest", "dep_time", "dep_del15", "dep_time_blk", "arr_time", "arr_del15", "cancelled",
+    "diverted", "distance",
+]
+
+
+def _association(column: str, other: str) -> str:
+    return f"""
+SELECT '{column}' AS "column", '{other}' AS other, count(DISTINCT coalesce('=' || {column}, '')) AS r,
+       count(DISTINCT coalesce('=' || {other}, '')) AS c, sum(1.0 * n / a / b) - 1 AS phi, sum(share) AS total
+FROM (
+    SELECT {column}, {other}, n * n AS n, n AS share, sum(n) OVER (PARTITION BY {column}) AS a,
+           sum(n) OVER (PARTITION BY {other}) AS b
+    FROM (SELECT {column}, {other}, count(*) AS n FROM labelled GROUP BY ALL)
+)"""
+
+
+ATTRIBUTE_ASSOCIATIONS = (
+    CURRENT_LEGS_CTE
+    + ",\nlabelled AS (SELECT * FROM cur WHERE arr_del15 IN (0, 1)),\npairs AS ("
+    + "\nUNION ALL".join(_association(a, b) for i, a in enumerate(ASSOCIATED) for b in ASSOCIATED[i + 1 :])
+    + """
+),
+parts AS (
+    SELECT *, greatest(phi - (r - 1) * (c - 1) / (total - 1), 0) AS p,
+           least(r - 1 - (r - 1) * (r - 1) / (total - 1), c - 1 - (c - 1) * (c - 1) / (total - 1)) AS m
+    FROM pairs
+)
+SELECT "column", other, r, c, CASE WHEN m > 0 THEN CASE WHEN sqrt(p / m) < 0.00001 THEN 0 ELSE sqrt(p / m) END END AS association
+FROM parts"""
+)

@@ -6,9 +6,9 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from latewing.plans import oracles, reports, streams
+from latewing.plans import insights, oracles, reports, streams
 
-TABLES = ["flight_legs", "open_legs", "ontime_csv", "carriers", "airports"]
+TABLES = ["flight_legs", "prior_legs", "open_legs", "ontime_csv", "carriers", "airports"]
 
 CASES = [
     (reports.current_flight_legs, oracles.CURRENT_FLIGHT_LEGS),
@@ -31,6 +31,12 @@ CASES = [
     (reports.clean_flights, oracles.CLEAN_FLIGHTS),
     (reports.model_table, oracles.MODEL_TABLE),
     (reports.ontime_csv_header, oracles.ONTIME_CSV_HEADER),
+    (insights.leg_history_features, oracles.LEG_HISTORY_FEATURES),
+    (insights.daily_rates_as_reported, oracles.DAILY_RATES_AS_REPORTED),
+    (insights.late_rate_change_breakdown, oracles.LATE_RATE_CHANGE_BREAKDOWN),
+    (insights.attribute_associations, oracles.ATTRIBUTE_ASSOCIATIONS),
+    (insights.tail_rotation_delay_propagation, oracles.TAIL_ROTATION_DELAY_PROPAGATION),
+    (insights.origin_recent_arrivals, oracles.ORIGIN_RECENT_ARRIVALS),
     (streams.streaming_daily_carrier_rates, oracles.STREAMING_DAILY_CARRIER_RATES),
 ]
 
