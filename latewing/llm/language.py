@@ -65,16 +65,20 @@ class LanguageModel:
     weights: np.ndarray
     constant: np.ndarray
 
-    def scores(self, sets: list[np.ndarray]) -> np.ndarray:
-        """A score per text and language, near 1 for the language and near 0 for others."""
+    def scores(self, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """A score per text and language, near 1 for the language and near 0 for others.
+
+        Also, per text, the share of its n-grams that any landmark has.
+        """
         column = np.full(1 << BITS, -1, dtype=np.int32)
         column[self.grams] = np.arange(len(self.grams))
         present = np.zeros((len(sets), len(self.grams)), dtype=np.float32)
         for row, found in zip(present, sets):
             at = column[found]
             row[at[at >= 0]] = 1
-        kernels = (present @ self.landmarks) / np.sqrt([[len(s)] for s in sets])
-        return kernels @ self.weights + self.constant
+        sizes = np.array([[len(s)] for s in sets])
+        kernels = (present @ self.landmarks) / np.sqrt(sizes)
+        return kernels @ self.weights + self.constant, (present.sum(axis=1, keepdims=True) / sizes)[:, 0]
 
 
 def fit(sets: list[np.ndarray], labels: list[str], n_landmarks: int, ridge: float) -> LanguageModel:
@@ -88,7 +92,7 @@ def fit(sets: list[np.ndarray], labels: list[str], n_landmarks: int, ridge: floa
     for column, i in enumerate(chosen):
         marks[np.searchsorted(grams, sets[i]), column] = len(sets[i]) ** -0.5
     plain = LanguageModel(languages, grams, marks, np.eye(len(chosen), dtype=np.float32), np.zeros(1))
-    kernels = np.concatenate([plain.scores(sets[i : i + 256]) for i in range(0, len(sets), 256)]).astype(float)
+    kernels = np.concatenate([plain.scores(sets[i : i + 256])[0] for i in range(0, len(sets), 256)]).astype(float)
     # Nyström: with K = U S U', the features of a text are its kernels times U S^-1/2.
     values, vectors = np.linalg.eigh(kernels[chosen])
     keep = values > 1e-6 * values.max()
@@ -152,17 +156,23 @@ def train_language_model(
 def identify_languages(
     docs: DataFrame, model: LanguageModel, text_col: str = "text", chunk: int = 256
 ) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``, predicted from the whole text alone.
+    """``docs`` with ``lang_pred``, ``score`` and ``familiar``, predicted from the whole text alone.
 
     ``lang_pred`` is the language with the highest score, the first in the alphabet of
-    equal ones, and ``score`` is that score held between 0 and 1. A text that is null
-    or has no letter gets ``und`` and 0, as all do if the model knows no language. Columns of these names are replaced.
+    equal ones, and ``score`` is that score held between 0 and 1. The scores of a text add up
+    to about 1, so one of them is high for any text. ``familiar``, the share of the text's n-grams
+    that a landmark has, tells texts in other languages apart. A text that is null or has no
+    letter gets ``und`` and 0, as all do if the model knows no language. Columns of these names
+    are replaced.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
-    kept = docs.drop("lang_pred", "score")
+    kept = docs.drop("lang_pred", "score", "familiar")
     at = kept.columns.index(text_col)
     schema = StructType(
-        [*kept.schema, StructField("lang_pred", StringType()), StructField("score", DoubleType())]
+        [
+            *kept.schema, StructField("lang_pred", StringType()), StructField("score", DoubleType()),
+            StructField("familiar", DoubleType()),
+        ]
     )
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,14 +181,14 @@ def identify_languages(
             for start in range(0, batch.num_rows, chunk):
                 part = batch.slice(start, chunk)
                 sets = [gram_set(text.as_py() or "", seen) for text in part.column(at)]
-                lang, score = [UNKNOWN] * len(sets), np.zeros(len(sets))
+                lang, score, familiar = [UNKNOWN] * len(sets), np.zeros(len(sets)), np.zeros(len(sets))
                 known = [i for i, s in enumerate(sets) if s is not None]
                 if known and sent.value.languages:
-                    found = sent.value.scores([sets[i] for i in known])
+                    found, familiar[known] = sent.value.scores([sets[i] for i in known])
                     for i, best, value in zip(known, found.argmax(1), found.max(1)):
                         lang[i], score[i] = sent.value.languages[best], min(1.0, max(0.0, value))
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(lang, "string"), pa.array(score)], names=schema.names
+                    [*part.columns, pa.array(lang, "string"), pa.array(score), pa.array(familiar)], names=schema.names
                 )
 
     return kept.mapInArrow(predict, schema)

@@ -39,7 +39,7 @@ def matrix(column: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
     sizes = np.diff(column.offsets.to_numpy())
     flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
     if (sizes == width).all():
-        return flat.reshape(-1, width)
+        return flat.reshape(len(column), width)
     out = np.zeros((len(column), width))
     out[np.arange(width) < sizes[:, None]] = flat
     return out

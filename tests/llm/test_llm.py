@@ -3,6 +3,8 @@ import hashlib
 import itertools
 import os
 import random
+import re
+import textwrap
 
 import numpy as np
 import pyarrow as pa
@@ -196,11 +198,39 @@ def test_repeated_lines_match_brute_force(spark):
     assert line_dedup.drop_repeated_lines(docs(spark, [])).count() == 0
 
 
+LICENCES = {
+    "Some text.\n  released under the MIT LICENSE\nmore": ["mit"],
+    "Copyright (c) Example. Licensed under the MIT License. See LICENSE in the project root for details.": ["mit"],
+    "# SPDX-License-Identifier: Apache-2.0\nimport os": ["apache-2.0"],
+    "// SPDX-License-Identifier: GPL-3.0-or-later": ["gpl-3.0"],
+    "All of this, we said, is licensed under the ISC License and may be used": ["isc"],
+    "no license here at all": [],
+    "You may obtain the licence from the office, in case you want to copy the books of this library.": [],
+}
+
+
 def test_licenses(spark):
-    notice = "Some text.\n  released under the MIT LICENSE\nmore"
-    wrapped = licenses.default_templates()[-1][1].replace(" ", "\n", 3)
-    got = licenses.find_licenses(docs(spark, [notice, None, "", "no license here at all", wrapped])).orderBy("doc_id").collect()
-    assert [[m.license for m in r.matches] for r in got] == [["mit"], [], [], [], ["mpl-2.0"]]
+    wrapped = dict(licenses.default_templates())["mpl-2.0"].replace(" ", "\n", 3)
+    texts = {**LICENCES, None: [], "": [], wrapped: ["mpl-2.0"]}
+    got = licenses.find_licenses(docs(spark, list(texts))).orderBy("doc_id").collect()
+    assert [[m.license for m in r.matches] for r in got] == list(texts.values())
+    assert licenses.find_licenses(docs(spark, [])).count() == 0
+
+
+def test_licenses_in_comments_match_brute_force(spark):
+    templates = licenses.default_templates()
+    comment = lambda text: textwrap.indent(textwrap.fill(text, 60), " * ")
+    texts = ["int x;\n/*\n" + comment(text.replace("program", "file", 1)) + "\n */" for _, text in templates]
+    for text, row in zip(texts, licenses.find_licenses(docs(spark, texts)).orderBy("doc_id").collect()):
+        words = re.sub("[^a-z0-9]+", " ", text.lower()).split()
+        best = {}
+        for name, template in templates:
+            known = set(licenses.word_pairs(template))
+            for i in range(len(words)):
+                window = set(licenses.word_pairs(" ".join(words[i : i + len(known) + 1])))
+                best[name] = max(best.get(name, 0), 2 * len(window & known) / (len(window) + len(known)))
+        found = {m.license for m in row.matches}
+        assert {n for n, dice in best.items() if dice >= 0.95} <= found <= {n for n, dice in best.items() if dice >= 0.7}
 
 
 def test_personal_data(spark):
@@ -350,3 +380,20 @@ def test_repeated_passages_match_brute_force(spark):
     assert passage_dedup.drop_repeated_passages(docs(spark, [])).count() == 0
     shared = docs(spark, [passages[3]] * 3).withColumn("doc_id", F.when(F.col("doc_id") > 0, 5))
     assert passage_dedup.drop_repeated_passages(shared).agg(F.sum("n_removed")).first()[0] == 0
+
+
+def test_empty_tables_and_tables_of_nulls(spark):
+    for texts in ([], [None, None]):
+        df, n = docs(spark, texts), len(texts)
+        model = language.train_language_model(df)
+        assert language.identify_languages(df, model).where("lang_pred = 'und'").count() == n
+        assert ngram_join.link_similar_texts(df).where("n_links = 0").count() == n
+        assert token_counts.count_tokens(df).where("n_tokens = 0").count() == n
+        assert byte_bpe.decode_ids(byte_bpe.encode_texts(df)).where("length(decoded) = 0").count() == n
+        assert licenses.find_licenses(df).where("size(matches) = 0").count() == n
+        assert personal_data.find_personal_data(df).where("size(spans) = 0").count() == n
+        assert line_dedup.drop_repeated_lines(df).where("n_dropped = 0").count() == n
+        assert mixing.mix_sources(df, mixing.tempered_weights(df)).columns == df.columns
+        vectors = spark.createDataFrame([(i, None, 1) for i in range(n)], "vec_id long, embedding array<float>, label int")
+        assert vector_dedup.link_near_vectors(vectors).where("n_links = 0 and kept").count() == n
+        assert top_k.top_inner_products(vectors, F.lit(True)).count() == 0
