@@ -6,15 +6,29 @@ as Parquet and read again, so that a later failure doesn't repeat it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latewing.llm import byte_bpe, language, line_dedup, mixing, ngram_join
 from latewing.llm.queries import read
 from latewing.workspace import run_dir, save_table
 
-#: Texts that resemble no learned language at all score less.
-MIN_LANGUAGE_SCORE = 0.1
+#: Share of a text's n-grams that labelled texts must have. Held-out documents had 0.75 or more
+#: when the languages were learned from others; Polish had 0.5, and random letters 0.3.
+MIN_FAMILIAR = 0.6
+
+
+def packed(docs: DataFrame, *columns: str) -> DataFrame:
+    """``columns``, and the others as one column, so that none gets mixed up with an operator's own."""
+    rest = [c for c in docs.columns if c not in columns]
+    return docs.select(*columns, F.struct(F.lit(0).alias("_packed"), *rest).alias("document"))
+
+
+def unpacked(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``docs`` from rows that were ``packed``; ``changed`` ones get a new value."""
+    rest = rows.schema["document"].dataType.names
+    own = lambda c: F.col("document")[c] if c in rest else F.col(c)
+    return rows.select(*[changed.get(c, own(c)).alias(c) for c in docs.columns])
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -24,24 +38,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     document is labelled, all texts with letters stay.
     """
     model = language.train_language_model(docs)
-    named = language.identify_languages(docs, model)
     if not model.languages:
-        return named.where(F.col("text").rlike(r"\p{L}")).select(docs.columns)
-    return (
-        named.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE))
-        .withColumn("lang", F.coalesce("lang", "lang_pred"))
-        .select(docs.columns)
-    )
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    named = language.identify_languages(packed(docs, "text", "lang"), model)
+    return unpacked(named.where(F.col("familiar") >= MIN_FAMILIAR), docs, lang=F.coalesce("lang", "lang_pred"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the long lines that others repeat; those that keep no line go."""
-    return (
-        line_dedup.drop_repeated_lines(docs)
-        .where(F.col("n_dropped") < F.col("n_lines"))
-        .withColumn("n_chars", F.length("text").cast("long"))
-        .select(docs.columns)
-    )
+    found = line_dedup.drop_repeated_lines(packed(docs, "doc_id", "text")).where(F.col("n_dropped") < F.col("n_lines"))
+    return unpacked(found, docs, n_chars=F.length("text").cast("long"))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -49,8 +55,9 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Rows that share an id stay or go together.
     """
-    kept = ngram_join.link_similar_texts(docs).where("kept").select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    kept = ngram_join.link_similar_texts(docs.select("doc_id", "text")).where("kept").select(F.col("doc_id").alias("_kept"))
+    rows = packed(docs, "doc_id").join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    return unpacked(rows, docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
