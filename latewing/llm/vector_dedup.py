@@ -23,7 +23,10 @@ from latewing.llm.components import connected_components
 BLOCK_ROWS = 2048
 #: No two pivots have a higher cosine. Else a large group of near copies would hold many
 #: pivots that are about equally near to all its members, which then name different ones.
-PIVOT_COSINE = 0.7
+#: The first limit that leaves enough pivots is taken: vectors that fall into topics need a higher one.
+PIVOT_COSINES = (0.7, 0.8, 0.85, 0.9)
+#: Pivots are sent to every task, so their number has a bound.
+MAX_PIVOTS = 50_000
 
 
 def finite(vector: str) -> F.Column:
@@ -51,12 +54,15 @@ def unit_rows(m: np.ndarray) -> np.ndarray:
 
 
 def spread_out(unit: np.ndarray, number: int) -> np.ndarray:
-    """The first ``number`` rows whose cosine with all chosen before is at most PIVOT_COSINE."""
-    chosen, free = [], np.ones(len(unit), dtype=bool)
-    while free.any() and len(chosen) < number:
-        chosen.append(int(free.argmax()))
-        free &= unit @ unit[chosen[-1]] <= PIVOT_COSINE
-        free[chosen[-1]] = False
+    """``number`` rows, no two of them close; fewer if even the highest of PIVOT_COSINES leaves fewer."""
+    for limit in PIVOT_COSINES:
+        chosen, free = [], np.ones(len(unit), dtype=bool)
+        while free.any() and len(chosen) < number:
+            chosen.append(int(free.argmax()))
+            free &= unit @ unit[chosen[-1]] <= limit
+            free[chosen[-1]] = False
+        if len(chosen) == number:
+            break
     return unit[chosen]
 
 
@@ -79,7 +85,7 @@ def link_near_vectors(
     ignored.
 
     Equal vectors are compared once and counted with their number. The index has up to
-    2 * sqrt(vectors) pivots, drawn from the data so that no two are close to each
+    5 * sqrt(vectors) pivots, drawn from the data so that no two are close to each
     other. Lists of evenly spread vectors grow with the square root of the table; the
     members of a group of near copies name the same pivots and are all compared. A
     pair that shares fewer than ``min_shared`` of its ``nearest`` pivots is missed.
@@ -95,7 +101,7 @@ def link_near_vectors(
         usable.groupBy("label", "vec").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "near-vectors"
     )
     n, width = distinct.agg(F.count("*"), F.max(F.size("vec"))).first()
-    number = max(nearest + 1, math.ceil(2 * math.sqrt(n)))
+    number = min(MAX_PIVOTS, max(nearest + 1, math.ceil(5 * math.sqrt(n))))
     sample = (
         distinct.orderBy(F.xxhash64("id", F.lit("pivot")), "id")
         .limit(4 * number)

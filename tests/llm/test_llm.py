@@ -116,6 +116,23 @@ def test_vectors_of_a_large_group_of_near_copies_are_linked(spark):
     assert 0.98 * near <= found <= near
 
 
+def test_vectors_that_fall_into_topics_are_not_all_compared(spark):
+    rng = np.random.default_rng(5)
+    topics = rng.normal(size=(10, 64)) / 8
+    m = 0.9 * topics[np.arange(30_000) % 10] + rng.normal(size=(30_000, 64)) / 8 * 0.43
+    m[20_000:] = m[:10_000] + rng.normal(size=(10_000, 64)) * 0.02
+    unit = m / np.linalg.norm(m, axis=1, keepdims=True)
+    assert 0.75 < np.median(unit[::10] @ unit[0]) < 0.85
+    number = int(5 * len(m) ** 0.5)
+    pivots = vector_dedup.spread_out(unit[rng.permutation(len(m))[: 4 * number]], number)
+    named = np.bincount(np.argpartition(-(unit @ pivots.T), 9, axis=1)[:, :10].ravel())
+    assert (named.astype(float) ** 2).sum() < 0.25 * len(m) ** 2
+    near = sum(int((unit[i : i + 1000] @ unit.T >= 0.93).sum()) for i in range(0, len(m), 1000)) - len(m)
+    table = pa.table({"vec_id": np.arange(len(m)), "embedding": m.tolist(), "label": np.zeros(len(m), dtype=int)})
+    found = vector_dedup.link_near_vectors(spark.createDataFrame(table)).agg(F.sum("n_links")).first()[0]
+    assert 0.9 * near <= found <= near
+
+
 TEXTS = ["", " ", "a  b\t c\n\n", "aaaaaaaaaaa", "▁▁x ▁", "ﬁ é ☃ 漢字 <s>", " " * 99, "ab" * 300 + " ", "it's 123!!! don't"]
 
 
