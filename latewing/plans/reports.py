@@ -83,20 +83,26 @@ def incremental_leg_merge(
     The merge keeps each leg's top rows (its distinct rows with the greatest load
     stamp), so it is idempotent and any cutoff gives the full rebuild. Without a
     cutoff, the median load stamp is used. Each step writes a new committed
-    version, so a stop part-way leaves the stored table as it was; a call with the
-    same ``folder`` (by default a new one) then goes on from there.
+    version, so a stop part-way leaves the stored table as it was. A call with the
+    same ``folder`` (by default a new one) reads only rows loaded since then.
     """
     from latewing.streaming.feed import FeedMerge
 
     rows = feed(spark, base_dir)
-    if cutoff is None:
-        cutoff = rows.agg(F.percentile_approx(flights.STAMP, 0.5)).first()[0]
     stamp = F.col(flights.STAMP)
     merge = FeedMerge(
         spark, f"{folder or run_dir(spark, 'incremental_leg_merge')}/tables", flights.KEY, flights.STAMP, rows.columns
     )
-    merge(rows.where(stamp <= F.lit(cutoff)), 0)
-    merge(rows.where(stamp > F.lit(cutoff)), 1)
+    last = merge.tables.latest()
+    if last is None:
+        if cutoff is None:
+            cutoff = rows.agg(F.percentile_approx(flights.STAMP, 0.5)).first()[0]
+        merge(rows.where(stamp <= F.lit(cutoff)), 0)
+        merge(rows.where(stamp > F.lit(cutoff)), 1)
+    else:
+        # Rows of the newest stamp may have come since; merging the others again changes nothing.
+        newest = merge.state().agg(F.max(stamp)).first()[0]
+        merge(rows.where(stamp >= F.lit(newest)) if newest else rows, last + 1)
     return reported_times(
         merge.current().select(
             "leg_id", "fl_date", "op_unique_carrier", "tail_num", "arr_time", "arr_del15",

@@ -1,10 +1,13 @@
 """Leg reports on a few deliveries made up for the test, with results worked out by hand."""
 import datetime as dt
+import hashlib
 
 import pytest
 
 from latewing.operators import model
 from latewing.plans import flights, reports
+from latewing.plans.delay_model import ModelSettings
+from latewing.plans.end_to_end import run_from_export
 
 SCHEMA = (
     "leg_id long, fl_date date, day_of_month int, day_of_week int, op_unique_carrier string, "
@@ -91,3 +94,45 @@ def test_codes_and_vectors(spark):
     new = spark.createDataFrame([("a", 7.0), ("z", 8.0)], df.schema)
     packed = model.with_features(model.encode_categories(new, codes, ["c"]), ["c_index", "n"])
     assert {r.c: r.features.toArray().tolist() for r in packed.collect()} == {"a": [1.0, 7.0], "z": [3.0, 8.0]}
+
+
+def test_distinct_levels(spark, folder):
+    # Tail B is seen late only, so its leg goes; the other seven stay, under names that are extreme.
+    assert rows(reports.distinct_levels(spark, folder)) == {
+        ("tail_number", "others", 7), ("flight_number", "others", 7),
+        ("origin_airport", "XAA", 7), ("destination_airport", "YBB", 7),
+    }
+
+
+def test_a_merge_goes_on_with_newer_rows(spark, tmp_path):
+    feed = spark.createDataFrame(LEGS, SCHEMA)
+    # The second call must not read what was loaded before: here, those rows are gone.
+    later = [leg(1, 0, hour=5), leg(20, 1, hour=6)]
+    for name, df in (("a", feed), ("b", spark.createDataFrame(later, SCHEMA))):
+        df.write.parquet(f"{tmp_path}/{name}/flight_legs.parquet")
+    state = str(tmp_path / "state")
+    first = rows(reports.incremental_leg_merge(spark, f"{tmp_path}/a", folder=state).select("leg_id", "arr_del15"))
+    assert first == {(1, 1), (2, 0), (3, 1), (4, 0), (5, None), (6, 0), (7, 1), (8, 1)}
+    for _ in range(2):
+        again = reports.incremental_leg_merge(spark, f"{tmp_path}/b", folder=state).select("leg_id", "arr_del15")
+        assert rows(again) == first - {(1, 1)} | {(1, 0), (20, 1)}
+
+
+def export_line(tail="A", arrival="0930", late="0", cancelled="0", distance="500"):
+    return f"5,4,ZZ,1,ZZ,{tail},10,1,11,XAA,2,22,YBB,0800,0,0800-0859,{arrival},{late},{cancelled},0,{distance},"
+
+
+def test_the_whole_job_counts_its_rows(spark, tmp_path):
+    """The counts of the job from raw lines to a tested forest, with its draws made again in Python."""
+    lines = ["DAY_OF_MONTH," * 21] + [export_line(late=str(i % 2)) for i in range(60)]
+    lines += [export_line(tail="B", late="1")]  # one class only
+    lines += [export_line(arrival=""), export_line(cancelled="1"), export_line(late=""), export_line(distance="")]
+    lines += ["5,4,ZZ", "", "not a record"]
+    table = [("f.csv", i, line) for i, line in enumerate(lines)]
+    spark.createDataFrame(table, "file_name string, line_no long, line string").write.parquet(f"{tmp_path}/lines")
+    got = run_from_export(spark, f"{tmp_path}/lines", ModelSettings(id_col="record_id", num_trees=2)).first()
+    draw = lambda salt, i: int(hashlib.md5(f"{salt}:7:f.csv:{i}".encode()).hexdigest()[:8], 16) / 2**32
+    sample = [i for i in range(1, 61) if (i - 1) % 2 or draw("sample", i) < 0.25]
+    n_train = sum(draw("split", i) < 0.7 for i in sample)
+    assert tuple(got)[:4] == (65, 60, n_train, len(sample) - n_train)
+    assert got.tp + got.fn + got.tn + got.fp == got.n_test
