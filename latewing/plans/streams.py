@@ -46,8 +46,8 @@ INGEST_COLUMNS = [
 class LegUpsert(FeedMerge):
     """Feed merge that also writes the conflicting deliveries as a side table."""
 
-    def derive(self, state, incoming, version, prev):
-        self.tables.write("conflicts", state.where("_n > 1").drop("_n"), version)
+    def derive(self, changed, incoming, step):
+        self.replace("conflicts", changed.where("_n > 1").drop("_n"), step)
 
 
 def _columns(stream: DataFrame) -> list[str]:

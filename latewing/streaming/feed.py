@@ -11,14 +11,16 @@ The merge state of a feed is its *top rows*: for every key, the distinct rows
 carrying the key's greatest stamp (``latewing.operators.current.top_rows``).
 Keys with one top row are current; keys with several are in conflict and may be
 settled by a later delivery. The final state equals the batch reduction of the
-whole feed, whatever the grouping of rows into batches.
+whole feed, whatever the grouping of rows into batches. The state is stored in buckets by
+key, and a batch reads and writes only the buckets its keys fall in.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -48,12 +50,21 @@ def run_available(
         query.stop()
 
 
+class Step(NamedTuple):
+    """One merge: its version, the one it goes on from, the rows' bucket and the buckets it touches."""
+
+    version: int
+    base: int | None
+    bucket: Column
+    touched: list[int]
+
+
 class FeedMerge:
     """``foreachBatch`` handler that merges each batch into the feed's top rows.
 
     The state table has the feed's columns plus ``_n``, the number of top rows of
     the key: 1 for a current row, more for a conflict. Subclasses add tables
-    derived from the new state in ``derive``.
+    derived from the buckets that changed in ``derive``.
     """
 
     def __init__(self, spark: SparkSession, root: str, key: str, stamp: str, columns: list[str]):
@@ -69,7 +80,7 @@ class FeedMerge:
 
     def state(self, version: int | None = None) -> DataFrame | None:
         v = self.tables.latest() if version is None else version
-        return None if v is None else self.tables.read(STATE, v)
+        return None if v is None else self.tables.read_buckets(STATE, v)
 
     def current(self, version: int | None = None) -> DataFrame | None:
         s = self.state(version)
@@ -82,38 +93,31 @@ class FeedMerge:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         prev = self.tables.latest(before=batch_id)
         incoming = self.admit(batch).select(*self.columns)
+        bucket = self.tables.bucket_of(self.key, prev)
+        touched = [r[0] for r in incoming.select(bucket).distinct().collect()]
         rows = incoming
         if prev is not None:
-            rows = self.tables.read(STATE, prev).drop("_n").unionByName(incoming)
+            rows = self.tables.read_buckets(STATE, prev, touched).drop("_n").unionByName(incoming)
         top = top_rows(rows, self.key, self.stamp)
         counted = top.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(self.key)))
-        state = self.tables.write(STATE, counted, batch_id)
-        self.derive(state, incoming, batch_id, prev)
+        changed = self.tables.write_buckets(STATE, counted, bucket, batch_id, prev, touched)
+        self.derive(changed, incoming, Step(batch_id, prev, bucket, touched))
         self.tables.commit(batch_id)
 
-    def derive(self, state: DataFrame, incoming: DataFrame, version: int, prev: int | None) -> None:
-        """Write tables derived from the new state; nothing by default."""
+    def derive(self, changed: DataFrame, incoming: DataFrame, step: Step) -> None:
+        """Write tables derived from the state's ``changed`` buckets; nothing by default."""
 
-
-def class_rates(df: DataFrame, key: str, label: str) -> DataFrame:
-    """(level, n_pos, n_neg, rate) per two-class level of ``key``."""
-    return (
-        df.groupBy(F.col(key).alias("level"))
-        .agg(
-            F.count_if(is_positive(label)).alias("n_pos"),
-            F.count_if(is_negative(label)).alias("n_neg"),
-        )
-        .where((F.col("n_pos") > 0) & (F.col("n_neg") > 0))
-        .withColumn("rate", ratio("n_pos", F.col("n_pos") + F.col("n_neg")))
-    )
+    def replace(self, name: str, df: DataFrame, step: Step) -> None:
+        """Put ``df`` in place of a derived table's rows in the buckets that changed."""
+        self.tables.write_buckets(name, df, step.bucket, step.version, step.base, step.touched)
 
 
 class CarrierRates(FeedMerge):
     """Feed merge that also keeps the per-level outcome rate of the current rows.
 
-    The rate table holds one row per level, so it stays small; it is recomputed
-    from the new state's current rows after every batch, which removes the
-    contribution of any superseded delivery.
+    Each bucket of the state has its own counts per level, and a batch counts only the
+    buckets it touches anew, which removes what a superseded delivery had added. The rates
+    are sums over those counts, one row per bucket and level.
     """
 
     def __init__(self, spark, root, key, stamp, columns, level: str, label: str):
@@ -121,13 +125,29 @@ class CarrierRates(FeedMerge):
         self.level = level
         self.label = label
 
-    def derive(self, state, incoming, version, prev):
-        current = state.where(F.col("_n") == 1)
-        self.tables.write("rates", class_rates(current, self.level, self.label), version)
+    def derive(self, changed, incoming, step):
+        counts = (
+            changed.where(F.col("_n") == 1)
+            .groupBy(step.bucket.alias("bucket"), F.col(self.level).alias("level"))
+            .agg(
+                F.count_if(is_positive(self.label)).alias("n_pos"),
+                F.count_if(is_negative(self.label)).alias("n_neg"),
+            )
+        )
+        self.replace("counts", counts, step._replace(bucket=F.col("bucket")))
 
     def rates(self) -> DataFrame | None:
+        """(level, n_pos, n_neg, rate) per two-class level."""
         v = self.tables.latest()
-        return None if v is None else self.tables.read("rates", v)
+        if v is None:
+            return None
+        return (
+            self.tables.read_buckets("counts", v)
+            .groupBy("level")
+            .agg(F.sum("n_pos").alias("n_pos"), F.sum("n_neg").alias("n_neg"))
+            .where((F.col("n_pos") > 0) & (F.col("n_neg") > 0))
+            .withColumn("rate", ratio("n_pos", F.col("n_pos") + F.col("n_neg")))
+        )
 
 
 class ScoredFeed(FeedMerge):
@@ -142,16 +162,16 @@ class ScoredFeed(FeedMerge):
         super().__init__(spark, root, key, stamp, columns)
         self.scorer = scorer
 
-    def derive(self, state, incoming, version, prev):
+    def derive(self, changed, incoming, step):
         touched = incoming.select(self.key).distinct()
         fresh = self.scorer(
-            state.where(F.col("_n") == 1).drop("_n").join(touched, self.key, "left_semi")
+            changed.where(F.col("_n") == 1).drop("_n").join(touched, self.key, "left_semi")
         )
-        if prev is not None:
-            kept = self.tables.read("scores", prev).join(touched, self.key, "left_anti")
-            fresh = kept.unionByName(fresh)
-        self.tables.write("scores", fresh, version)
+        if step.base is not None:
+            scores = self.tables.read_buckets("scores", step.base, step.touched)
+            fresh = scores.join(touched, self.key, "left_anti").unionByName(fresh)
+        self.replace("scores", fresh, step)
 
     def scores(self) -> DataFrame | None:
         v = self.tables.latest()
-        return None if v is None else self.tables.read("scores", v)
+        return None if v is None else self.tables.read_buckets("scores", v)

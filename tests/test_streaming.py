@@ -2,7 +2,7 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.errors import StreamingQueryException
 
 from latewing.operators.current import latest_versions
 from latewing.streaming.daily import DailyGroupCounts
@@ -10,6 +10,7 @@ from latewing.streaming.export import ExportIngest
 from latewing.streaming.feed import CarrierRates, FeedMerge, run_available
 
 SCHEMA = "leg_id bigint, fl_date date, carrier string, arr_del15 int, loaded_at timestamp_ntz"
+COLUMNS = ["leg_id", "fl_date", "carrier", "arr_del15", "loaded_at"]
 D = dt.date(2023, 1, 3)
 
 
@@ -79,6 +80,49 @@ def test_feed_merge_survives_restart(spark, scratch_dir):
     assert rows_of(merge2.current()) == want
 
 
+class StopsHalfWay(FeedMerge):
+    """Writes the new state and fails before it is committed, as when its process is lost."""
+
+    def derive(self, changed, incoming, step):
+        if step.version == 1:
+            raise RuntimeError("lost")
+
+
+def test_feed_merge_goes_on_after_a_stop_half_way(spark, scratch_dir):
+    src = f"{scratch_dir}/src"
+    write_files(spark, src, FEED, [5, 4, 4])
+    where = f"{scratch_dir}/tables", "leg_id", "loaded_at", COLUMNS
+    with pytest.raises(StreamingQueryException):
+        run_available(stream_of(spark, src), StopsHalfWay(spark, *where), f"{scratch_dir}/ckpt")
+    merge = FeedMerge(spark, *where)
+    assert merge.tables.committed() == [0]
+    assert rows_of(merge.current()) == rows_of(latest_versions(spark.createDataFrame(FEED[:5], SCHEMA), "leg_id", "loaded_at"))
+    run_available(stream_of(spark, src), merge, f"{scratch_dir}/ckpt")
+    assert rows_of(merge.current()) == rows_of(latest_versions(spark.createDataFrame(FEED, SCHEMA), "leg_id", "loaded_at"))
+
+
+def test_a_batch_of_one_leg_writes_one_bucket(spark, scratch_dir):
+    merge = FeedMerge(spark, f"{scratch_dir}/tables", "leg_id", "loaded_at", COLUMNS)
+    first = [(i, D, "Q1", i % 2, at(1)) for i in range(100)]
+    merge(spark.createDataFrame(first, SCHEMA), 0)
+    for version in (1, 2, 3):
+        merge(spark.createDataFrame([(7, D, "Q1", 0, at(1 + version))], SCHEMA), version)
+    _, held_by = merge.tables.layout(3)["state"]
+    assert len(held_by) == 4 and sorted(held_by.values()) == [0, 0, 0, 3]
+    assert rows_of(merge.current()) == set(first) - {first[7]} | {(7, D, "Q1", 0, at(4))}
+    # Another number of shuffle partitions later on doesn't move rows between buckets.
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        again = FeedMerge(spark, f"{scratch_dir}/tables", "leg_id", "loaded_at", COLUMNS)
+        again(spark.createDataFrame([(i, D, "Q2", 0, at(9)) for i in range(100)], SCHEMA), 4)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    assert rows_of(again.current()) == {(i, D, "Q2", 0, at(9)) for i in range(100)}
+    # A batch without rows leaves everything where it was.
+    again(spark.createDataFrame([], SCHEMA), 5)
+    assert again.current().count() == 100 and again.conflicts().count() == 0
+
+
 def test_carrier_rates_drop_superseded_rows(spark, scratch_dir):
     src = f"{scratch_dir}/src"
     write_files(spark, src, FEED, [3, 3, 3, 4])
