@@ -4,7 +4,7 @@ import os
 import pytest
 
 from latewing.functions.columns import hash_draw
-from latewing.plans import delay_pipeline, flights, forecasts, reports
+from latewing.plans import delay_pipeline, flights, forecasts, reports, streams
 
 
 @pytest.fixture(scope="module")
@@ -50,3 +50,10 @@ def test_threshold_tuning(spark, folder):
     best = max((0.2, 0.3), key=lambda high: (mean(high), -high))
     assert len(got) == 4 and all(r.chosen == (r.high == best) for r in got)
     assert all(r.n_test == r.tp + r.fn + r.tn + r.fp for r in got)
+
+
+def test_streamed_scores_equal_batch_scores(spark, folder):
+    streamed = streams.streaming_open_leg_scoring(spark, folder)
+    batch = reports.score_open_legs(spark, folder).select(*streamed.columns)
+    assert batch.count() > 0
+    assert sorted(map(tuple, streamed.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
