@@ -276,6 +276,55 @@ def test_personal_data_of_a_rare_kind_is_selected(spark):
     assert not any(r.spans for r in got[:100])
 
 
+def test_loosely_written_personal_data_is_added(spark):
+    # All addresses and numbers are made up for the test.
+    rng = random.Random(11)
+    number = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
+    texts = []
+    for i in range(400):
+        texts.append(f"please mail jo{i}.ann@box{i % 7}.example.org or call +1 (555) 555-{i:04d} today")
+        texts.append(f"host 10.{i % 250}.0.{i % 99} is up since 2023-01-{i % 28 + 1:02d} 12:30, order {number(7)} shipped")
+    loose = {
+        "please mail k.lee[at]corp[dot]example[dot]com soon": "k.lee[at]corp[dot]example[dot]com",
+        "please mail k.lee (at) corp.example.com soon": "k.lee (at) corp.example.com",
+        "host 10.20.30. 40 is down": "10.20.30. 40",
+    }
+    clean = ["scores 3, 4, 5, 6 and 7", "order 1234567 shipped on 2023-01-05 12:30", "meet @ noon. Then go"]
+    found = personal_data.find_personal_data(docs(spark, [*texts, *loose, *clean])).orderBy("doc_id").collect()
+    assert all(r.spans == r.certain for r in found[: len(texts)])
+    got = found[len(texts) :]
+    for row, (text, value) in zip(got, loose.items()):
+        assert [text[s.start : s.end] for s in row.spans] == [value] and not row.certain
+    assert [r.spans for r in got[len(loose) :]] == [[]] * len(clean)
+
+
+def certain_by_search(text):
+    """The certain spans of a text, found with Python's patterns and checks written out."""
+
+    def luhn(digits):
+        doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+        return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+
+    checks = [
+        (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+        (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(p) <= 255 for p in v.split("."))),
+        (r"[0-9]([ -]?[0-9])+", lambda v: 14 <= len(re.sub("[ -]", "", v)) <= 19 and luhn(re.sub("[ -]", "", v))),
+        (r"\+[0-9][ ().0-9-]+[0-9]", lambda v: 10 <= len(re.sub("[^0-9]", "", v)) <= 15),
+    ]
+    return sorted(
+        (m.start(), kind, m.end()) for kind, (pattern, ok) in enumerate(checks) for m in re.finditer(pattern, text) if ok(m[0])
+    )
+
+
+def test_certain_personal_data_matches_a_search(spark):
+    rng = random.Random(3)
+    parts = ["a", "é", "@", "@", ".", ".", "-", " ", "+1", "(", ")", "10", "255", "4111 1111 1111 1111", "b.c", "0", "\n", "😀"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(60))) for _ in range(1500)]
+    found = personal_data.find_personal_data(docs(spark, texts)).collect()
+    assert {r.doc_id: [tuple(s) for s in r.certain] for r in found} == dict(enumerate(map(certain_by_search, texts)))
+    assert all(set(r.certain) <= set(r.spans) for r in found)
+
+
 def cheapest_by_search(rows):
     """All repairs of (initial, fault) turns, one turn after the other: the least (cost, edits)."""
     follow = {"": "su", "s": "u", "u": "a", "a": "u"}
