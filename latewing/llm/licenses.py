@@ -1,15 +1,13 @@
 """Find licence statements in texts, with DataFrame functions only.
 
 Parts of a text are compared with licence templates by the Dice coefficient of their sets of
-word pairs. Bounds on the size of a set leave few templates to compare.
+word pairs. Few texts have enough of a template's pairs at all; only those are compared place by place.
 """
 
 from __future__ import annotations
 
 import re
-from functools import reduce
 from importlib.resources import files
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,19 +53,6 @@ def pairs_in_order(words: Column) -> Column:
     return F.array_compact(F.zip_with(words, F.slice(words, 2, 1 << 30), lambda a, b: F.concat(a, F.lit(" "), b)))
 
 
-def windows(text: Column, templates: list[str]) -> Column:
-    """From wherever a template begins in a normal text, as many words as the longest template has.
-
-    Long templates are also recognised by their sixth to eighth word, since the first ones vary.
-    """
-    words = [re.sub("[^a-z0-9]+", " ", t.lower()).split() for t in templates]
-    starts = {" ".join(w[: 3 if len(w) > 8 else 2]) for w in words} | {" ".join(w[5:8]) for w in words if len(w) > 20}
-    pattern = rf"\b(?=((?:{'|'.join(sorted(starts))})\b(?: [a-z0-9]+){{0,{max(map(len, words))}}}))"
-    # Looking for fixed words is much cheaper than the pattern, and few texts have any.
-    any_start = reduce(or_, [F.contains(text, F.lit(s)) for s in sorted(starts)])
-    return F.when(any_start, F.regexp_extract_all(text, F.lit(pattern))).otherwise(F.array().cast("array<string>"))
-
-
 def find_licenses(
     docs: DataFrame,
     templates: list[tuple[str, str]] | None = None,
@@ -77,8 +62,9 @@ def find_licenses(
 ) -> DataFrame:
     """``id_col`` and ``matches`` for every row: the licences found, each with its best score.
 
-    Wherever a template begins, the next words, as many as the template has, are compared with
-    it. So notices are found that are wrapped, stand in comments or have other text around them.
+    From every word on, the next words, as many as the template has, are compared with it. So
+    notices are found that begin otherwise, are wrapped, stand in comments or have other text
+    around them.
     ``matches`` is an array of (``license``, ``dice``) with ``dice`` >= ``threshold``, sorted by
     licence; it is empty for a text that is null, empty or states no licence. Letters other than
     a to z count as marks. Rows are handled one by one, without a shuffle; other columns are ignored.
@@ -87,33 +73,36 @@ def find_licenses(
     """
     templates = [(name, text) for name, text in templates or default_templates() if word_pairs(text)]
     sets = [(name, word_pairs(text)) for name, text in templates]
-    # 2 |A and B| >= t (|A| + |B|) needs t / (2 - t) <= |A| / |B| <= (2 - t) / t.
-    share = threshold / (2 - threshold)
+    # 2 |A and B| >= t (|A| + |B|) needs |A and B| >= |B| t / (2 - t), as A holds what both have.
+    share = threshold / (2 - threshold) - 1e-9
 
     def once(rows: DataFrame, value: Column, name: str) -> DataFrame:
         """Adds a column that Spark doesn't compute again for each use: what is exploded is computed first."""
         return rows.select("*", F.explode_outer(F.array(value)).alias(name))
 
     rows = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
-    rows = once(rows, normal(F.col("_text")), "_normal")
-    begun = F.array_distinct(windows(F.col("_normal"), [text for _, text in templates]))
-    rows = once(rows, F.transform(begun, pairs_in_order), "_begun")
+    rows = once(rows, pairs_in_order(normal(F.col("_text"))), "_pairs")
+    strings = lambda values: F.array(*[F.lit(v) for v in values])
+    known = strings(sorted({pair for _, pairs in sets for pair in pairs}))
+    rows = once(rows, F.array_intersect(known, "_pairs"), "_known")
+
+    def best(pairs: list[str]) -> Column:
+        """The highest coefficient of a template with as many words in a row; 0 if the text lacks too many pairs."""
 
-    def best(name: str) -> Column:
-        """The highest coefficient of the row's windows with the licence's templates."""
+        def dice(start: Column) -> Column:
+            window = F.array_distinct(F.slice("_pairs", start, len(pairs)))
+            return F.size(F.array_intersect(strings(pairs), window)) * 2.0 / (F.size(window) + len(pairs))
 
-        def dice(begun: Column, pairs: list[str]) -> Column:
-            window = F.array_distinct(F.slice(begun, 1, len(pairs)))
-            both = F.size(F.array_intersect(window, F.array(*[F.lit(p) for p in pairs])))
-            return F.when(F.size(window) >= len(pairs) * share, both * 2.0 / (F.size(window) + len(pairs))).otherwise(0.0)
+        enough = F.size(F.array_intersect(strings(pairs), "_known")) >= len(pairs) * share
+        return F.when(enough, F.array_max(F.transform(F.sequence(F.lit(1), F.size("_pairs")), dice))).otherwise(0.0)
 
-        own = [pairs for other, pairs in sets if other == name]
-        return F.array_max(F.transform("_begun", lambda begun: F.array_max(F.array(*[dice(begun, pairs) for pairs in own]))))
+    def found(name: str) -> Column:
+        return F.array_max(F.array(*[best(pairs) for other, pairs in sets if other == name]))
 
     names = sorted({name for name, _ in sets})
-    found = F.array(*[F.struct(F.lit(n).alias("license"), best(n).alias("dice")) for n in names])
+    scores = F.array(*[F.struct(F.lit(n).alias("license"), found(n).alias("dice")) for n in names])
     none = F.array().cast("array<struct<license:string,dice:double>>")
     return rows.select(
         id_col,
-        F.when(F.size("_begun") > 0, F.filter(found, lambda m: m["dice"] >= threshold)).otherwise(none).alias("matches"),
+        F.when(F.size("_known") > 0, F.filter(scores, lambda m: m["dice"] >= threshold)).otherwise(none).alias("matches"),
     )

@@ -247,7 +247,15 @@ def test_licenses_in_comments_match_brute_force(spark):
                 window = set(licenses.word_pairs(" ".join(words[i : i + len(known) + 1])))
                 best[name] = max(best.get(name, 0), 2 * len(window & known) / (len(window) + len(known)))
         found = {m.license for m in row.matches}
-        assert {n for n, dice in best.items() if dice >= 0.95} <= found <= {n for n, dice in best.items() if dice >= 0.7}
+        assert found == {n for n, dice in best.items() if dice >= 0.8}
+
+
+def test_licenses_that_begin_otherwise(spark):
+    name, text = max(licenses.default_templates(), key=lambda t: len(t[1]))
+    words = text.split()
+    # The first words and the sixth to eighth are made up for the test.
+    changed = " ".join(["Our", "own", "start", *words[3:5], "and", "more", "words", *words[8:]])
+    assert [m.license for m in licenses.find_licenses(docs(spark, [changed])).first().matches] == [name]
 
 
 def test_personal_data(spark):
