@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from latewing.workspace import run_dir, save_table
@@ -43,6 +43,10 @@ LOOSENED = {
 }
 #: A kind with fewer held-out proposals has no threshold of its own.
 FEW = 20
+#: Stands for all kinds together.
+ALL_KINDS = -1
+#: Proposals that one task holds while trees are learned.
+ROWS_PER_TASK = 200_000
 #: Longer spans aren't rewritten.
 LONGEST_LOOSENED = 100
 #: A text without any of these has no match of the kind, strict or loose.
@@ -149,65 +153,67 @@ def loosened(spans: Column, kind: str) -> Column:
 
 
 def fit_selector(
-    proposed: DataFrame, max_rows: int, precision: float
+    proposed: DataFrame, most_weight: int, precision: float
 ) -> tuple[GBTClassificationModel, dict[int, float]] | None:
     """Boosted trees for the probability that a proposal is personal data, with a threshold per kind.
 
-    Of each kind about ``max_rows`` proposals are drawn at most, half of them with the label
-    1, so that a kind is learned however rare it is among all. Three quarters are learned
-    from. On the rest, each weighed by how many it stands for, the threshold of a kind is the
-    lowest probability from which on a share of at least ``precision`` has the label 1. Kinds
-    with fewer than ``FEW`` proposals there share the threshold of all kinds together. A kind
-    for which the precision isn't reached gets none. None if the sample has no two classes to
-    tell apart.
+    Three quarters of all proposals are learned from. The proposals of one kind and label
+    weigh as much as ``most_weight`` rows there at most, so that a kind is learned however rare
+    it is among all. On the rest, the threshold of a kind is the lowest probability from which
+    on a share of at least ``precision`` has the label 1. Kinds with fewer than ``FEW``
+    proposals there share the threshold of all kinds together. A kind for which the precision
+    isn't reached gets none. None if there are no two classes to tell apart.
     """
     sizes = proposed.groupBy("kind", "label").agg(F.count("*").alias("n")).collect()
     if len({s["label"] for s in sizes}) < 2:
         return None
     weight = F.coalesce(*[
-        F.when((F.col("kind") == s["kind"]) & (F.col("label") == s["label"]), max(1.0, 2 * s["n"] / max_rows))
+        F.when((F.col("kind") == s["kind"]) & (F.col("label") == s["label"]), min(1.0, most_weight / s["n"]))
         for s in sizes
     ])
     place = F.xxhash64("row", "start", "end", "kind")
-    drawn = F.pmod(place, F.lit(1 << 40)) * F.col("weight") < float(1 << 40)
-    sample = proposed.withColumn("weight", weight).where((F.col("weight") == 1) | drawn)
-    sample = sample.withColumn("fit", F.pmod(F.shiftright(place, 40), F.lit(4)) > 0)
-    sample = sample.repartition(1).sortWithinPartitions(place, *FEATURES).cache()
+    rows = proposed.withColumn("weight", weight).withColumn("fit", F.pmod(F.shiftright(place, 40), F.lit(4)) > 0)
+    # The same rows in the same order, however the table was split.
+    parts = 1 + sum(s["n"] for s in sizes) // ROWS_PER_TASK
+    rows = rows.repartition(parts, place).sortWithinPartitions(place, *FEATURES).cache()
     try:
-        if sample.where("fit").select("label").distinct().count() < 2:
+        if rows.where("fit").select("label").distinct().count() < 2:
             return None
         # Loose spans in the texts are labelled 0. Leaves of some size keep the trees from learning single ones.
         trees = GBTClassifier(
-            labelCol="label", maxIter=8, maxDepth=3, stepSize=0.4, seed=7, cacheNodeIds=False, minInstancesPerNode=10
+            labelCol="label", weightCol="weight", maxIter=8, maxDepth=3, stepSize=0.4, seed=7, cacheNodeIds=False,
+            minInstancesPerNode=10,
         )
-        model = trees.fit(sample.where("fit"))
-        rest = model.transform(sample.where("not fit"))
-        scored = rest.select("kind", vector_to_array("probability")[1].alias("p"), "label", "weight").collect()
+        model = trees.fit(rows.where("fit"))
+        rest = model.transform(rows.where("not fit"))
+        scored = rest.select("kind", vector_to_array("probability")[1].alias("p"), "label")
+        found = {r["kind"]: r for r in lowest_thresholds(scored, precision).collect()}
     finally:
-        sample.unpersist()
-    shared = lowest_threshold(scored, precision)
-    thresholds = {}
-    for kind in range(len(KINDS)):
-        own = [r for r in scored if r["kind"] == kind]
-        thresholds[kind] = lowest_threshold(own, precision) if len(own) >= FEW else shared
-    return model, {kind: p for kind, p in thresholds.items() if p is not None}
-
-
-def lowest_threshold(scored: list[Row], precision: float) -> float | None:
-    """The lowest probability from which on a share of at least ``precision`` has the label 1."""
-    ranked = sorted(scored, key=lambda r: -r["p"])
-    found = None
-    hits = total = 0
-    for row, after in zip(ranked, [*ranked[1:], None]):
-        hits, total = hits + row["label"] * row["weight"], total + row["weight"]
-        if hits / total >= precision and (after is None or after["p"] < row["p"]):
-            found = row["p"]
-    return found
+        rows.unpersist()
+    of_kind = {k: found[k if k in found and found[k]["n"] >= FEW else ALL_KINDS]["p"] for k in range(len(KINDS)) if found}
+    return model, {kind: p for kind, p in of_kind.items() if p is not None}
+
+
+def lowest_thresholds(scored: DataFrame, precision: float) -> DataFrame:
+    """Per kind, and for all together, the lowest probability from which on enough rows have the label 1.
+
+    Returns ``kind``, the number ``n`` of its rows and ``p``, null if the precision isn't reached.
+    Rows are first counted by probability, of which a few trees give few.
+    """
+    counts = (
+        scored.groupBy("kind", "p").agg(F.sum("label").alias("hits"), F.count("*").alias("n"))
+        .select(F.explode(F.array("kind", F.lit(float(ALL_KINDS)))).alias("kind"), "p", "hits", "n")
+    )
+    from_here = Window.partitionBy("kind").orderBy(F.desc("p"))
+    share = F.sum("hits").over(from_here) / F.sum("n").over(from_here)
+    return counts.withColumn("share", share).groupBy("kind").agg(
+        F.sum("n").alias("n"), F.min(F.when(F.col("share") >= precision, F.col("p"))).alias("p")
+    )
 
 
 def find_personal_data(
     docs: DataFrame,
-    max_training_rows: int = 4000,
+    most_weight: int = 2000,
     precision: float = 0.98,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -219,7 +225,8 @@ def find_personal_data(
     ``KINDS``. ``certain`` holds what matches a kind's strict format and check, ``spans``
     that and the selected proposals, which overlap no certain span. Of all spans that look like
     the selected ones, a share of at least ``precision`` is certain or a certain one rewritten.
-    A null or empty text has none; other columns are ignored.
+    The proposals of one kind and label weigh as much as ``most_weight`` at most while the trees
+    are learned. A null or empty text has none; other columns are ignored.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     plain = lambda spans, kind: F.transform(
@@ -251,7 +258,7 @@ def find_personal_data(
     )
     assemble = VectorAssembler(inputCols=FEATURES, outputCol="features").transform
     proposed = assemble(proposed)
-    fitted = fit_selector(proposed.unionByName(assemble(made)), max_training_rows, precision)
+    fitted = fit_selector(proposed.unionByName(assemble(made)), most_weight, precision)
     if fitted is None or not fitted[1]:
         return found.select(F.col("id").alias(id_col), "certain", F.col("certain").alias("spans"))
     model, thresholds = fitted

@@ -275,6 +275,27 @@ def test_personal_data(spark):
     assert not got[-1].certain and len(got[-1].spans) == 1
 
 
+def test_thresholds_count_every_proposal(spark):
+    # 98.98 % of the first kind's rows have the label 1.
+    right = spark.range(10000).select(F.lit(0.0).alias("kind"), F.lit(0.9).alias("p"), F.lit(1.0).alias("label"))
+    mixed = spark.range(10000).select(F.lit(0.0), F.lit(0.8), (F.col("id") < 9796).cast("double"))
+    few = spark.range(5).select(F.lit(1.0), F.lit(0.7), F.lit(0.0))
+    found = lambda precision: {
+        r.kind: (r.n, r.p) for r in personal_data.lowest_thresholds(right.union(mixed).union(few), precision).collect()
+    }
+    assert found(0.9898) == {0: (20000, 0.8), 1: (5, None), -1: (20005, 0.8)}
+    assert found(0.98981) == {0: (20000, 0.9), 1: (5, None), -1: (20005, 0.9)}
+
+
+def test_selector_learns_from_every_proposal(spark, monkeypatch):
+    learned = []
+    fit = personal_data.GBTClassifier.fit
+    monkeypatch.setattr(personal_data.GBTClassifier, "fit", lambda self, rows: learned.append(rows.count()) or fit(self, rows))
+    # All numbers are made up for the test.
+    personal_data.find_personal_data(docs(spark, ["order 1234567, " * 250] * 40 + ["call +1 (555) 555-0100 now"] * 50))
+    assert learned[0] > 7000
+
+
 def test_personal_data_of_a_rare_kind_is_selected(spark):
     # All numbers are made up for the test.
     texts = ["order 1234567, " * 250] * 100
