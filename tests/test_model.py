@@ -3,6 +3,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from latewing.operators import model
 from latewing.plans import delay_model, flights, reports
 from latewing.workspace import run_dir
 
@@ -37,3 +38,10 @@ def test_train_score_and_reload(spark, data_root):
     scores, rejects = delay_model.score(open_legs, run)
     assert scores.count() + rejects.count() == open_legs.count()
     assert scores.where("probability < 0 OR probability > 1").count() == 0
+
+
+def test_more_rows_are_trained_on_in_more_parts(spark, monkeypatch):
+    monkeypatch.setattr(model, "COUNTS_PER_PART", 1000)
+    for n in (10, 400, 800):
+        parts = model.in_training_parts(spark.range(n), num_trees=20)
+        assert parts.count() == n and parts.rdd.getNumPartitions() == max(n * 20 // 1000, spark.sparkContext.defaultParallelism)
