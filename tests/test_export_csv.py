@@ -1,5 +1,6 @@
 import re
 
+from latewing.plans import reports
 from latewing.sources.export_csv import (
     RECORD_FIELDS,
     accepted_records,
@@ -111,3 +112,10 @@ def test_header_capture(spark):
     heads = export_headers(frame(spark, [HEADER + "\r", GOOD]))
     names = [r["name"] for r in heads.orderBy("position").collect()]
     assert names == [n.upper() for n, _ in RECORD_FIELDS]
+
+
+def test_rejected_lines_are_found_without_parsing_again(spark, data_root):
+    rejected = reports.ontime_csv_quarantine(spark, f"{data_root}/sf0.001")
+    plan = rejected._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_extract_all" not in plan
+    assert rejected.where("reason IS NULL").count() == 0
