@@ -45,3 +45,22 @@ def test_more_rows_are_trained_on_in_more_parts(spark, monkeypatch):
     for n in (10, 400, 800):
         parts = model.in_training_parts(spark.range(n), num_trees=20)
         assert parts.count() == n and parts.rdd.getNumPartitions() == max(n * 20 // 1000, spark.sparkContext.defaultParallelism)
+
+
+def test_keeping_the_nodes_of_rows_does_not_change_the_forest(spark, monkeypatch):
+    rows = spark.range(400).selectExpr("id % 7 AS a", "id % 11 AS b", "int(id % 7 > 3 OR id % 11 = 5) AS label")
+    rows = model.with_features(rows, ["a", "b"])
+    forests = []
+    for most in (400 * 5, 400 * 5 - 1):
+        monkeypatch.setattr(model, "MOST_NODES_KEPT", most)
+        forests.append(model.train_forest(model.forest_estimator(num_trees=5), rows))
+    assert [f.getCacheNodeIds() for f in forests] == [True, False]
+    kept, walked = ([t.toDebugString.split("\n", 1)[1] for t in f.trees] for f in forests)
+    assert kept == walked
+
+
+def test_trees_are_fetched_when_asked_for(spark):
+    rows = model.with_features(spark.range(60).selectExpr("id % 7 AS a", "int(id % 7 > 3) AS label"), ["a"])
+    forest = model.train_forest(model.forest_estimator(num_trees=3), rows)
+    assert model.predict(forest, rows).count() == 60 and "trees" not in vars(forest)
+    assert len(forest.trees) == 3
